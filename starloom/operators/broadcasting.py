@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +12,16 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The side is persisted and counted first, so the decision rests on its
-    real size; beyond the bound it is returned unmarked and Spark falls back
-    to a shuffle join (with AQE skew handling).
+    The side is checkpointed (written to the session's checkpoint folder)
+    and counted first, so the decision rests on its real size and the join
+    reads the written rows instead of recomputing them. Beyond the bound it
+    is returned unmarked and Spark falls back to a shuffle join (with AQE
+    skew handling).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    from ..session import checkpoint_root
+
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
