@@ -58,6 +58,16 @@ def whole_amount(c: Column, precision: int = 10, scale: int = 2) -> Column:
     return c.cast(DecimalType(38, 0)).cast(DecimalType(precision, scale))
 
 
+def whole_from_number_or_null(c: Column) -> Column:
+    """As ``whole_from_number`` but NULL where the value cannot be stored."""
+    return c.try_cast(DecimalType(38, 0)).try_cast(LongType())
+
+
+def whole_amount_or_null(c: Column, precision: int = 10, scale: int = 2) -> Column:
+    """As ``whole_amount`` but NULL where the value cannot be stored."""
+    return c.try_cast(DecimalType(38, 0)).try_cast(DecimalType(precision, scale))
+
+
 def fails(raw: Column, parsed: Column) -> Column:
     """True where a present raw value did not convert."""
     return raw.isNotNull() & parsed.isNull()

@@ -88,15 +88,21 @@ def india_rejects(landed: DataFrame) -> DataFrame:
         F.col("_bad_value").alias("bad_value"))
 
 
+def _checked(name: str, convert) -> Column:
+    """A converted USA value; a present value that cannot be stored (not
+    finite, too large) raises and fails the load."""
+    return casts.strict(F.col(name), convert(F.col(name)), name)
+
+
 def load_usa(landed: DataFrame, start=0) -> DataFrame:
     """Raw USA rows from typed Parquet records; a bad value raises."""
     cols = [F.col(src).alias(dst) for src, dst in TEXT_FIELDS.items()]
     cols += [
         F.col("quantity").cast(LongType()).alias("order_quantity"),
-        casts.whole_from_number(F.col("price_per_unit")).alias("unit_price"),
-        casts.whole_from_number(F.col("total_price")).alias("order_value"),
-        F.col("order_amount").cast(DecimalType(10, 2)).alias("final_order_amount"),
-        casts.whole_amount(F.col("tax")).alias("tax_amount"),
+        _checked("price_per_unit", casts.whole_from_number_or_null).alias("unit_price"),
+        _checked("total_price", casts.whole_from_number_or_null).alias("order_value"),
+        _checked("order_amount", lambda c: c.try_cast(DecimalType(10, 2))).alias("final_order_amount"),
+        _checked("tax", casts.whole_amount_or_null).alias("tax_amount"),
         F.col("order_date").cast("date").alias("order_dt"),
         F.col("phone").alias(USA.contact_column),
         "file_name", "file_row", "file_modified",
