@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ..schemas import FACT
-from .broadcasting import checked_broadcast
 from .dimensions import ALL_DIMENSIONS, CUSTOMER, DATE, PROMO, Dimension, promo_code
 from .keys import bucketed_keys
 
@@ -25,13 +24,14 @@ def attach_keys(curated: DataFrame, dims: dict[str, DataFrame], how: str = "inne
     lookup value matches nothing). The customer lookup uses name, country
     and region only, so namesakes multiply rows.
 
-    Each dimension is broadcast when its counted size allows; a large
-    customer dimension falls back to a shuffle join, where AQE splits
+    Dimensions are expected as written tables: the planner then knows
+    their file sizes and broadcasts those under the broadcast threshold; a
+    large customer dimension falls back to a shuffle join, where AQE splits
     skewed name groups.
     """
     df = curated.withColumn("_promo", promo_code(F.col("promotion_code")))
     for dim in ALL_DIMENSIONS:
-        side = checked_broadcast(_lookup_side(dim, dims[dim.table]))
+        side = _lookup_side(dim, dims[dim.table])
         left_cols = ["_promo" if (dim is PROMO and c == "promotion_code") else c for c in dim.lookup]
         cond = [F.col(lc) == F.col(f"_{dim.fk}_{c}") for lc, c in zip(left_cols, dim.lookup)]
         df = df.join(side, cond, how).drop(*[f"_{dim.fk}_{c}" for c in dim.lookup])
@@ -64,7 +64,7 @@ def lookup_flags(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for dim in ALL_DIMENSIONS:
         marker = f"_hit_{dim.fk}"
         keys = dims[dim.table].select(*[F.col(c).alias(f"_{marker}_{c}") for c in dim.lookup]).distinct()
-        keys = checked_broadcast(keys.withColumn(marker, F.lit(True)))
+        keys = keys.withColumn(marker, F.lit(True))
         left_cols = ["_promo" if (dim is PROMO and c == "promotion_code") else c for c in dim.lookup]
         cond = [F.col(lc) == F.col(f"_{marker}_{c}") for lc, c in zip(left_cols, dim.lookup)]
         df = df.join(keys, cond, "left").drop(*[f"_{marker}_{c}" for c in dim.lookup])

@@ -30,6 +30,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class _PerFeed:
+    """Per-feed stages built on first access and then reused."""
+
+    def __init__(self, build):
+        self._build = build
+        self._done: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __getitem__(self, code: str) -> DataFrame:
+        with self._lock:
+            if code not in self._done:
+                self._done[code] = self._build(code)
+            return self._done[code]
+
+
 class SalesPipeline:
     def __init__(self, spark: SparkSession, folder: str, fill_limit: int | None = 2,
                  scratch: str | None = None):
@@ -55,9 +70,9 @@ class SalesPipeline:
 
     # -- raw layer ----------------------------------------------------------
     @cached_property
-    def raw(self) -> dict[str, DataFrame]:
-        """Raw rows per feed code, keyed as a first load."""
-        return {f.code: self.keep(ingest.load_feed(self.landed(f), f), f"raw_{f.code}") for f in FEEDS}
+    def raw(self) -> "_PerFeed":
+        """Raw rows per feed code, keyed as a first load (built on first use)."""
+        return _PerFeed(lambda code: self.keep(ingest.load_feed(self.landed(feed(code)), feed(code)), f"raw_{code}"))
 
     @cached_property
     def raw_all(self) -> DataFrame:
@@ -75,7 +90,7 @@ class SalesPipeline:
 
     @cached_property
     def sales_bounds(self) -> DataFrame:
-        return fx.date_bounds(*self.raw.values())
+        return fx.date_bounds(*[self.raw[f.code] for f in FEEDS])
 
     @cached_property
     def daily_rates(self) -> DataFrame:
@@ -83,9 +98,9 @@ class SalesPipeline:
 
     # -- curated layer ------------------------------------------------------
     @cached_property
-    def curated(self) -> dict[str, DataFrame]:
-        return {f.code: self.keep(curate.curate_feed(self.raw[f.code], self.daily_rates, f), f"curated_{f.code}")
-                for f in FEEDS}
+    def curated(self) -> "_PerFeed":
+        return _PerFeed(lambda code: self.keep(
+            curate.curate_feed(self.raw[code], self.daily_rates, feed(code)), f"curated_{code}"))
 
     @cached_property
     def curated_all(self) -> DataFrame:
