@@ -239,3 +239,61 @@ EXPECTED_SQL = {
     "build_product_dim": BUILD_PRODUCT_DIM,
     "build_date_dim": BUILD_DATE_DIM,
 }
+
+
+def _member_cte(key: str, cols: list[str], source: str, extra: str = "") -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5({_key_text(cols)}), 1, 3), {order}) AS BIGINT) "
+            f"AS {key}, {', '.join(cols)}{extra}, 'Y' AS is_active FROM (SELECT DISTINCT {', '.join(cols)} FROM {source})")
+
+
+_DATE_DIM = BUILD_DATE_DIM[len(CURATED):]
+STAR_CTES = (
+    CURATED.rstrip() + ", "
+    "region_dim AS (" + _member_cte("region_id_pk", ["country", "region"], "cur_all") + "), "
+    "promo_dim AS (" + _member_cte("promo_code_id_pk", ["promotion_code", "country", "region"],
+                                   "(SELECT COALESCE(promotion_code, 'NA') AS promotion_code, country, region FROM cur_all)") + "), "
+    "customer_dim AS (" + _member_cte("customer_id_pk", ["customer_name", "contact_no", "shipping_address", "country", "region"], "cur_all") + "), "
+    "payment_dim AS (" + _member_cte("payment_id_pk", ["payment_method", "payment_provider", "country", "region"], "cur_all") + "), "
+    "product_dim AS (" + _member_cte("product_id_pk", ["mobile_key"], "cur_all", ", " + _PARTS) + "), "
+    "date_dim AS (" + _DATE_DIM + "), "
+    "wide AS (SELECT c.*, d.date_id_pk, r.region_id_pk, cu.customer_id_pk, p.payment_id_pk, pr.product_id_pk, "
+    "pm.promo_code_id_pk FROM cur_all c "
+    "JOIN date_dim d ON d.order_dt = c.order_dt "
+    "JOIN region_dim r ON r.country = c.country AND r.region = c.region "
+    "JOIN customer_dim cu ON cu.customer_name = c.customer_name AND cu.country = c.country AND cu.region = c.region "
+    "JOIN payment_dim p ON p.payment_method = c.payment_method AND p.payment_provider = c.payment_provider "
+    "AND p.country = c.country AND p.region = c.region "
+    "JOIN product_dim pr ON pr.mobile_key = c.mobile_key "
+    "JOIN promo_dim pm ON pm.promotion_code = COALESCE(c.promotion_code, 'NA') AND pm.country = c.country "
+    "AND pm.region = c.region), "
+    "fact AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5(" + _key_text(["country", "sales_order_key", "customer_id_pk"])
+    + "), 1, 3), country NULLS FIRST, sales_order_key NULLS FIRST, customer_id_pk NULLS FIRST) AS BIGINT) AS order_id_pk, "
+    "order_id AS order_code, date_id_pk AS date_id_fk, region_id_pk AS region_id_fk, customer_id_pk AS customer_id_fk, "
+    "payment_id_pk AS payment_id_fk, product_id_pk AS product_id_fk, promo_code_id_pk AS promo_code_id_fk, "
+    "order_quantity, local_total_order_amt, local_tax_amt, CAST(exchange_rate AS DECIMAL(15,2)) AS exchange_rate, "
+    "CAST(eu_total_order_amt AS DECIMAL(23,2)) AS eu_total_order_amt, CAST(eu_tax_amt AS DECIMAL(23,2)) AS eu_tax_amt "
+    "FROM wide) "
+)
+
+BUILD_SALES_FACT = STAR_CTES + "SELECT * FROM fact"
+MONTHLY_REVENUE_BY_COUNTRY = (
+    STAR_CTES + "SELECT r.country, d.order_year, d.order_month, COUNT(*) AS orders, SUM(f.order_quantity) AS units, "
+    "SUM(f.eu_total_order_amt) AS eur_revenue, SUM(f.eu_tax_amt) AS eur_tax FROM fact f "
+    "JOIN region_dim r ON r.region_id_pk = f.region_id_fk JOIN date_dim d ON d.date_id_pk = f.date_id_fk "
+    "GROUP BY 1, 2, 3")
+REVENUE_TREND_FIT = (
+    STAR_CTES + ", m AS (SELECT r.country, d.order_year * 12 + d.order_month - 1 AS mi, "
+    "CAST(SUM(f.eu_total_order_amt) AS DOUBLE) AS y FROM fact f JOIN region_dim r ON r.region_id_pk = f.region_id_fk "
+    "JOIN date_dim d ON d.date_id_pk = f.date_id_fk GROUP BY 1, 2), "
+    "span AS (SELECT country, MIN(mi) AS lo, MAX(mi) AS hi FROM m GROUP BY 1), "
+    "pts AS (SELECT s.country, CAST(g.x AS DOUBLE) AS x, COALESCE(m.y, 0) AS y FROM span s, "
+    "generate_series(0, s.hi - s.lo) g(x) LEFT JOIN m ON m.country = s.country AND m.mi = s.lo + g.x) "
+    "SELECT country, COUNT(*) AS months, CASE WHEN COUNT(*) > 1 THEN REGR_SLOPE(y, x) END AS slope, "
+    "CASE WHEN COUNT(*) > 1 THEN REGR_INTERCEPT(y, x) END AS intercept FROM pts GROUP BY 1")
+
+EXPECTED_SQL.update({
+    "build_sales_fact": BUILD_SALES_FACT,
+    "monthly_revenue_by_country": MONTHLY_REVENUE_BY_COUNTRY,
+    "revenue_trend_fit": REVENUE_TREND_FIT,
+})
