@@ -10,6 +10,10 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    return checked_broadcast_count(small, max_rows)[0]
+
+
+def checked_broadcast_count(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
     The side is checkpointed (written to the session's checkpoint folder)
@@ -22,9 +26,8 @@ def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    n = small.count()
+    return (F.broadcast(small) if n <= max_rows else small), n
 
 
 def bounded_broadcast(small: DataFrame) -> DataFrame:
