@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .broadcasting import bounded_broadcast, checked_broadcast
+from .broadcasting import checked_broadcast
 
 def _as_column(start) -> Column:
     return start if isinstance(start, Column) else F.lit(int(start))
@@ -33,20 +33,27 @@ def key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("\u0001", *parts)
 
 
+# Hex digits of the md5 prefix that names a key bucket: 16**6 (16.7M)
+# buckets keep a bucket near 60k rows even at a trillion rows.
+BUCKET_DIGITS = 6
+
+
 def key_bucket(cols: Sequence[str]) -> Column:
-    """One of 4096 buckets: the first three hex digits of the key's md5."""
-    return F.substring(F.md5(key_text(cols)), 1, 3)
+    """The bucket of a natural key: a fixed-length hex prefix of its md5."""
+    return F.substring(F.md5(key_text(cols)), 1, BUCKET_DIGITS)
 
 
 def bucketed_keys(df: DataFrame, key_col: str, natural: Sequence[str], start=0) -> DataFrame:
     """Add ``key_col`` = start + 1, 2, ... over the rows of ``df``.
 
-    Rows are spread over 4096 hash buckets of the natural key; each bucket
+    Rows are spread over md5-prefix buckets of the natural key; each bucket
     numbers its rows in natural-key order and is shifted by the count of all
     lower buckets. The result equals ``start + row_number()`` over (bucket,
-    natural key) without a single-task sort, and the same set of rows gets
-    the same keys whatever the partitioning. ``natural`` should be unique
-    per row for full determinism; keys are unique in any case.
+    natural key) without a single-task sort of the rows, and the same set of
+    rows gets the same keys whatever the partitioning. Only the per-bucket
+    counts (at most one row per non-empty bucket) are ordered in one task.
+    ``natural`` should be unique per row for full determinism; keys are
+    unique in any case.
     """
     tagged = df.withColumn("_kb", key_bucket(natural))
     counts = tagged.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
@@ -56,8 +63,8 @@ def bucketed_keys(df: DataFrame, key_col: str, natural: Sequence[str], start=0)
     order = [F.col(c).asc_nulls_first() for c in natural]
     numbered = tagged.withColumn(
         "_krn", F.row_number().over(Window.partitionBy("_kb").orderBy(*order)))
-    # At most 4096 offset rows: a proven bound, so always broadcast.
-    out = numbered.join(bounded_broadcast(offsets), "_kb").withColumn(
+    # One offset row per non-empty bucket: broadcast only after a count.
+    out = numbered.join(checked_broadcast(offsets), "_kb").withColumn(
         key_col, (_as_column(start) + F.col("_koff") + F.col("_krn")).cast("long"))
     return out.drop("_kb", "_koff", "_krn")
 

@@ -195,7 +195,7 @@ def _key_text(cols: list[str]) -> str:
 
 def _member_dim(key: str, cols: list[str], source: str, extra: str = "") -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in cols)
-    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5({_key_text(cols)}), 1, 3), {order}) AS BIGINT) "
+    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5({_key_text(cols)}), 1, 6), {order}) AS BIGINT) "
             f"AS {key}, {', '.join(cols)}{extra}, 'Y' AS is_active FROM (SELECT DISTINCT {', '.join(cols)} FROM {source})")
 
 
@@ -243,7 +243,7 @@ EXPECTED_SQL = {
 
 def _member_cte(key: str, cols: list[str], source: str, extra: str = "") -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in cols)
-    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5({_key_text(cols)}), 1, 3), {order}) AS BIGINT) "
+    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5({_key_text(cols)}), 1, 6), {order}) AS BIGINT) "
             f"AS {key}, {', '.join(cols)}{extra}, 'Y' AS is_active FROM (SELECT DISTINCT {', '.join(cols)} FROM {source})")
 
 
@@ -268,7 +268,7 @@ STAR_CTES = (
     "JOIN promo_dim pm ON pm.promotion_code = COALESCE(c.promotion_code, 'NA') AND pm.country = c.country "
     "AND pm.region = c.region), "
     "fact AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5(" + _key_text(["country", "sales_order_key", "customer_id_pk"])
-    + "), 1, 3), country NULLS FIRST, sales_order_key NULLS FIRST, customer_id_pk NULLS FIRST) AS BIGINT) AS order_id_pk, "
+    + "), 1, 6), country NULLS FIRST, sales_order_key NULLS FIRST, customer_id_pk NULLS FIRST) AS BIGINT) AS order_id_pk, "
     "order_id AS order_code, date_id_pk AS date_id_fk, region_id_pk AS region_id_fk, customer_id_pk AS customer_id_fk, "
     "payment_id_pk AS payment_id_fk, product_id_pk AS product_id_fk, promo_code_id_pk AS promo_code_id_fk, "
     "order_quantity, local_total_order_amt, local_tax_amt, CAST(exchange_rate AS DECIMAL(15,2)) AS exchange_rate, "
