@@ -16,16 +16,17 @@ def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 def checked_broadcast_count(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The side is checkpointed (written to the session's checkpoint folder)
-    and counted first, so the decision rests on its real size and the join
-    reads the written rows instead of recomputing them. Beyond the bound it
-    is returned unmarked and Spark falls back to a shuffle join (with AQE
-    skew handling).
+    The side is written once as Parquet under the session's checkpoint
+    folder and counted from the file footers, so the decision rests on its
+    real size and the join reads the written rows instead of recomputing
+    them. Beyond the bound it is returned unmarked and Spark falls back to a
+    shuffle join (with AQE skew handling).
     """
-    from ..session import checkpoint_root
+    from ..session import new_scratch_dir
 
-    checkpoint_root(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    path = new_scratch_dir(small.sparkSession, "side")
+    small.write.parquet(path)
+    small = small.sparkSession.read.parquet(path)
     n = small.count()
     return (F.broadcast(small) if n <= max_rows else small), n
 
