@@ -297,3 +297,112 @@ EXPECTED_SQL.update({
     "monthly_revenue_by_country": MONTHLY_REVENUE_BY_COUNTRY,
     "revenue_trend_fit": REVENUE_TREND_FIT,
 })
+
+
+_STAR_WIDE = (
+    ", star AS (SELECT f.*, d.order_dt, d.order_year, d.order_month, d.order_quarter, d.order_dayofweek, "
+    "d.order_dayname, r.country, cu.customer_name, cu.contact_no, cu.shipping_address, p.payment_method, "
+    "p.payment_provider, pr.mobile_key, pr.brand, pr.memory, pm.promotion_code FROM fact f "
+    "JOIN date_dim d ON d.date_id_pk = f.date_id_fk JOIN region_dim r ON r.region_id_pk = f.region_id_fk "
+    "JOIN customer_dim cu ON cu.customer_id_pk = f.customer_id_fk JOIN payment_dim p ON p.payment_id_pk = f.payment_id_fk "
+    "JOIN product_dim pr ON pr.product_id_pk = f.product_id_fk JOIN promo_dim pm ON pm.promo_code_id_pk = f.promo_code_id_fk) "
+)
+STAR = STAR_CTES.rstrip() + _STAR_WIDE
+
+TOP_PRODUCTS_BY_COUNTRY = STAR + (
+    "SELECT country, CAST(rk AS INTEGER) AS rank, mobile_key, brand, eur_revenue, units FROM ("
+    "SELECT country, mobile_key, brand, eur_revenue, units, ROW_NUMBER() OVER (PARTITION BY country ORDER BY "
+    "eur_revenue DESC NULLS LAST, mobile_key ASC NULLS LAST) AS rk FROM (SELECT country, product_id_fk, mobile_key, "
+    "brand, SUM(eu_total_order_amt) AS eur_revenue, SUM(order_quantity) AS units FROM star GROUP BY 1, 2, 3, 4)) "
+    "WHERE rk <= 10")
+QUARTERLY_YOY_GROWTH = STAR + (
+    ", q AS (SELECT country, order_year, order_quarter, SUM(eu_total_order_amt) AS eur_revenue FROM star GROUP BY 1, 2, 3) "
+    "SELECT a.country, a.order_year, a.order_quarter, a.eur_revenue, b.eur_revenue AS prev_year_eur, "
+    "CASE WHEN b.eur_revenue <> 0 THEN CAST(a.eur_revenue AS DOUBLE) / CAST(b.eur_revenue AS DOUBLE) - 1 END AS growth "
+    "FROM q a LEFT JOIN q b ON b.country = a.country AND b.order_quarter = a.order_quarter AND b.order_year = a.order_year - 1")
+WEEKDAY_SALES_PATTERN = STAR + (
+    ", days AS (SELECT order_dayofweek, COUNT(*) AS days FROM date_dim GROUP BY 1) "
+    "SELECT s.country, s.order_dayofweek, s.order_dayname, COUNT(*) AS orders, SUM(s.eu_total_order_amt) AS eur_revenue, "
+    "MAX(d.days) AS days, CAST(SUM(s.eu_total_order_amt) AS DOUBLE) / MAX(d.days) AS avg_daily_eur "
+    "FROM star s JOIN days d ON d.order_dayofweek = s.order_dayofweek GROUP BY 1, 2, 3")
+CUSTOMER_LIFETIME_REVENUE = STAR + (
+    "SELECT customer_name, contact_no, shipping_address, country, COUNT(*) AS orders, MIN(order_dt) AS first_order_dt, "
+    "MAX(order_dt) AS last_order_dt, SUM(eu_total_order_amt) AS eur_revenue FROM star "
+    "GROUP BY customer_id_fk, customer_name, contact_no, shipping_address, country")
+BRAND_REVENUE_SHARE = STAR + (
+    "SELECT country, brand, eur_revenue, CASE WHEN SUM(eur_revenue) OVER (PARTITION BY country) <> 0 THEN "
+    "CAST(eur_revenue AS DOUBLE) / CAST(SUM(eur_revenue) OVER (PARTITION BY country) AS DOUBLE) END AS share "
+    "FROM (SELECT country, brand, SUM(eu_total_order_amt) AS eur_revenue FROM star GROUP BY 1, 2)")
+_CUST = "country, customer_name, contact_no, shipping_address"
+RFM_QUINTILES = CURATED + (
+    ", per AS (SELECT " + _CUST + ", CAST((SELECT MAX(order_dt) FROM cur_all) - MAX(order_dt) AS INTEGER) AS recency_days, "
+    "COUNT(DISTINCT order_id) AS frequency, CAST(SUM(COALESCE(eu_total_order_amt, 0)) AS DECIMAL(33,3)) AS monetary "
+    "FROM cur_all WHERE order_dt IS NOT NULL GROUP BY " + _CUST + "), "
+    "rk AS (SELECT *, COUNT(*) OVER (PARTITION BY country) AS n, RANK() OVER (PARTITION BY country ORDER BY recency_days DESC) AS rr, "
+    "RANK() OVER (PARTITION BY country ORDER BY frequency) AS fr, RANK() OVER (PARTITION BY country ORDER BY monetary) AS mr FROM per) "
+    "SELECT customer_name, contact_no, shipping_address, country, recency_days, frequency, monetary, "
+    "CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS r_score, CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS f_score, "
+    "CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score FROM rk")
+COHORT_RETENTION = CURATED + (
+    ", act AS (SELECT DISTINCT " + _CUST + ", year(order_dt) * 12 + month(order_dt) - 1 AS m FROM cur_all WHERE order_dt IS NOT NULL), "
+    "firsts AS (SELECT *, MIN(m) OVER (PARTITION BY " + _CUST + ") AS c FROM act) "
+    "SELECT country, printf('%04d-%02d', CAST(c // 12 AS INTEGER), CAST(c % 12 + 1 AS INTEGER)) AS cohort, "
+    "CAST(m - c AS INTEGER) AS month_offset, COUNT(*) AS active_customers, "
+    "MAX(cs) AS cohort_size FROM (SELECT *, COUNT(*) FILTER (WHERE m = c) OVER (PARTITION BY country, c) AS cs FROM firsts) "
+    "GROUP BY country, c, m - c")
+REPEAT_CUSTOMER_RATE = CURATED + (
+    "SELECT country, COUNT(*) AS customers, SUM(CASE WHEN k >= 2 THEN 1 ELSE 0 END) AS repeat_customers, "
+    "SUM(CASE WHEN k >= 2 THEN 1 ELSE 0 END) / COUNT(*) AS repeat_rate FROM "
+    "(SELECT " + _CUST + ", COUNT(DISTINCT order_id) AS k FROM cur_all GROUP BY " + _CUST + ") GROUP BY country")
+_RAW_ALL = (", raw_all AS (SELECT 'IN' AS feed, * EXCLUDE (mobile), mobile AS phone FROM raw_in "
+            "UNION ALL BY NAME SELECT 'US' AS feed, * FROM raw_us UNION ALL BY NAME SELECT 'FR' AS feed, * FROM raw_fr) ")
+_BUSINESS = ("order_id, customer_name, mobile_key, order_quantity, unit_price, order_value, promotion_code, "
+             "final_order_amount, tax_amount, order_dt, payment_status, shipping_status, payment_method, "
+             "payment_provider, phone, shipping_address")
+SUPERSEDED_DELIVERIES = "WITH " + ALL_RAW + _RAW_ALL + (
+    ", kept AS (SELECT *, MAX(_metadata_last_modified) OVER (PARTITION BY feed, order_dt) AS newest FROM raw_all "
+    "WHERE payment_status = 'Paid' AND shipping_status = 'Delivered') "
+    "SELECT feed, order_dt, _metadata_file_name AS file_name, COUNT(*) AS rows_dropped, MAX(newest) AS newest_file_modified "
+    "FROM kept WHERE _metadata_last_modified < newest GROUP BY 1, 2, 3")
+DUPLICATE_ORDER_LINES = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT feed, order_id, COUNT(*) AS lines, COUNT(DISTINCT _metadata_file_name) AS files, "
+    "COUNT(DISTINCT md5(CAST(ROW(" + _BUSINESS + ") AS VARCHAR))) = 1 AS identical FROM raw_all "
+    "WHERE order_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 2")
+FILE_LOAD_AUDIT = "WITH " + ALL_RAW + _RAW_ALL + (
+    ", lines AS (SELECT file_name AS path, 'IN' AS feed, COUNT(*) AS lines FROM india_orders_csv GROUP BY 1 "
+    "UNION ALL SELECT file_name, 'US', COUNT(*) FROM usa_orders_parquet GROUP BY 1 "
+    "UNION ALL SELECT file_name, 'FR', COUNT(*) FROM france_orders_json GROUP BY 1), "
+    "loaded AS (SELECT _metadata_file_name AS path, COUNT(*) AS loaded FROM raw_all GROUP BY 1), "
+    "man AS (SELECT path, rows_loaded FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY path ORDER BY loaded_at DESC, "
+    "rows_loaded DESC) AS r FROM load_manifest) WHERE r = 1) "
+    "SELECT l.path, l.feed, l.lines, COALESCE(d.loaded, 0) AS loaded, lf.size_bytes, m.rows_loaded AS manifest_rows "
+    "FROM lines l LEFT JOIN loaded d ON d.path = l.path LEFT JOIN landing_files lf ON lf.path = l.path "
+    "LEFT JOIN man m ON m.path = l.path")
+NEW_OR_CHANGED_FILES = (
+    "SELECT l.path, l.feed, l.size_bytes, l.modified, CASE WHEN EXISTS (SELECT 1 FROM load_manifest m2 WHERE m2.path = l.path) "
+    "THEN 'changed' ELSE 'new' END AS change FROM landing_files l WHERE starts_with(l.path, 'source=') AND "
+    "(ends_with(l.path, '.csv') OR ends_with(l.path, '.parquet') OR ends_with(l.path, '.json')) AND NOT EXISTS "
+    "(SELECT 1 FROM load_manifest m WHERE m.path = l.path AND m.size_bytes = l.size_bytes AND m.modified = l.modified)")
+FX_ROLLING_VOLATILITY = "WITH " + QUOTES + (
+    ", s AS (SELECT 'INR' AS series, exchange_rate_dt, eu2inr AS rate FROM exg_rate UNION ALL "
+    "SELECT 'USD', exchange_rate_dt, eu2usd FROM exg_rate), "
+    "r AS (SELECT *, ln(CAST(rate AS DOUBLE) / CAST(LAG(rate) OVER (PARTITION BY series ORDER BY exchange_rate_dt) AS DOUBLE)) "
+    "AS log_return FROM s) "
+    "SELECT series, exchange_rate_dt, rate, log_return, CASE WHEN COUNT(log_return) OVER w >= 20 THEN STDDEV_SAMP(log_return) "
+    "OVER w END AS vol_20 FROM r WINDOW w AS (PARTITION BY series ORDER BY exchange_rate_dt ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)")
+
+EXPECTED_SQL.update({
+    "top_products_by_country": TOP_PRODUCTS_BY_COUNTRY,
+    "quarterly_yoy_growth": QUARTERLY_YOY_GROWTH,
+    "weekday_sales_pattern": WEEKDAY_SALES_PATTERN,
+    "customer_lifetime_revenue": CUSTOMER_LIFETIME_REVENUE,
+    "brand_revenue_share": BRAND_REVENUE_SHARE,
+    "rfm_quintiles": RFM_QUINTILES,
+    "cohort_retention": COHORT_RETENTION,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE,
+    "superseded_deliveries": SUPERSEDED_DELIVERIES,
+    "duplicate_order_lines": DUPLICATE_ORDER_LINES,
+    "file_load_audit": FILE_LOAD_AUDIT,
+    "new_or_changed_files": NEW_OR_CHANGED_FILES,
+    "fx_rolling_volatility": FX_ROLLING_VOLATILITY,
+})
