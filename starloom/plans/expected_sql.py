@@ -406,3 +406,109 @@ EXPECTED_SQL.update({
     "new_or_changed_files": NEW_OR_CHANGED_FILES,
     "fx_rolling_volatility": FX_ROLLING_VOLATILITY,
 })
+
+
+def _share(num: str, part: str) -> str:
+    return f"CAST({num} AS DOUBLE) / CAST(SUM({num}) OVER (PARTITION BY {part}) AS DOUBLE)"
+
+
+PROMO_CODE_PERFORMANCE = STAR + (
+    "SELECT promotion_code, country, COUNT(*) AS orders, SUM(eu_total_order_amt) AS eur_revenue, "
+    "AVG(CAST(eu_total_order_amt AS DOUBLE)) AS avg_order_eur FROM star GROUP BY 1, 2")
+PAYMENT_MIX_BY_COUNTRY = STAR + (
+    "SELECT country, payment_method, payment_provider, orders, " + _share("orders", "country") + " AS share FROM "
+    "(SELECT country, payment_method, payment_provider, COUNT(*) AS orders FROM star GROUP BY 1, 2, 3)")
+AVERAGE_ORDER_VALUE_BY_MONTH = STAR + (
+    "SELECT country, order_year, order_month, AVG(CAST(eu_total_order_amt AS DOUBLE)) AS avg_order_eur, "
+    "MAX(eu_total_order_amt) AS max_order_eur FROM star GROUP BY 1, 2, 3")
+EFFECTIVE_TAX_RATE = STAR + (
+    "SELECT country, order_year, SUM(local_total_order_amt) AS local_total, SUM(local_tax_amt) AS local_tax, "
+    "CASE WHEN SUM(local_total_order_amt) <> 0 THEN CAST(SUM(local_tax_amt) AS DOUBLE) / CAST(SUM(local_total_order_amt) AS DOUBLE) END "
+    "AS tax_share FROM star GROUP BY 1, 2")
+MEMORY_VARIANT_MIX = STAR + (
+    "SELECT country, memory, units, " + _share("units", "country") + " AS share FROM "
+    "(SELECT country, memory, SUM(order_quantity) AS units FROM star GROUP BY 1, 2)")
+DAILY_REVENUE_RUNNING_TOTAL = STAR + (
+    "SELECT country, order_dt, eur_revenue, CAST(SUM(eur_revenue) OVER (PARTITION BY country ORDER BY order_dt "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_eur FROM "
+    "(SELECT country, order_dt, SUM(eu_total_order_amt) AS eur_revenue FROM star GROUP BY 1, 2)")
+RECONCILE_FACT_TO_CURATED = STAR + (
+    ", c AS (SELECT country, COUNT(*) AS n, SUM(CAST(eu_total_order_amt AS DECIMAL(23,2))) AS e FROM cur_all GROUP BY 1), "
+    "f AS (SELECT country, COUNT(*) AS n, SUM(eu_total_order_amt) AS e FROM star GROUP BY 1) "
+    "SELECT COALESCE(c.country, f.country) AS country, COALESCE(c.n, 0) AS curated_rows, COALESCE(f.n, 0) AS fact_rows, "
+    "CAST(c.e AS DECIMAL(33,2)) AS curated_eur, CAST(f.e AS DECIMAL(33,2)) AS fact_eur, "
+    "CAST(f.e - c.e AS DECIMAL(34,2)) AS difference FROM c FULL JOIN f ON c.country = f.country")
+FX_GAP_SALES = CURATED + (
+    "SELECT country, order_dt, COUNT(*) AS sales, SUM(local_total_order_amt) AS local_amount FROM cur_all "
+    "WHERE exchange_rate IS NULL GROUP BY 1, 2")
+QUANTITY_DISTRIBUTION = CURATED + (
+    "SELECT country, order_quantity, sales, " + _share("sales", "country") + " AS share FROM "
+    "(SELECT country, order_quantity, COUNT(*) AS sales FROM cur_all GROUP BY 1, 2)")
+NEW_CUSTOMERS_BY_MONTH = CURATED + (
+    "SELECT country, CAST(year(f) AS INTEGER) AS order_year, CAST(month(f) AS INTEGER) AS order_month, COUNT(*) AS new_customers "
+    "FROM (SELECT " + _CUST + ", MIN(order_dt) AS f FROM cur_all WHERE order_dt IS NOT NULL GROUP BY " + _CUST + ") GROUP BY 1, 2, 3")
+FX_MONTHLY_AVERAGE_RATES = "WITH " + QUOTES + (
+    " SELECT CAST(year(exchange_rate_dt) AS INTEGER) AS quote_year, CAST(month(exchange_rate_dt) AS INTEGER) AS quote_month, "
+    "COUNT(*) AS quote_days, AVG(CAST(eu2inr AS DOUBLE)) AS avg_inr, MIN(eu2inr) AS min_inr, MAX(eu2inr) AS max_inr, "
+    "AVG(CAST(eu2usd AS DOUBLE)) AS avg_usd, MIN(eu2usd) AS min_usd, MAX(eu2usd) AS max_usd FROM exg_rate GROUP BY 1, 2")
+RETURN_RATE_BY_PRODUCT = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT mobile_key, COUNT(*) AS paid_orders, COUNT(*) FILTER (WHERE shipping_status = 'Returned') AS returned, "
+    "COUNT(*) FILTER (WHERE shipping_status = 'Returned') / COUNT(*) AS return_rate FROM raw_all "
+    "WHERE payment_status = 'Paid' GROUP BY 1")
+PAYMENT_FAILURE_RATE = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT feed, payment_method, payment_provider, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE payment_status = 'Failed') "
+    "AS failed, COUNT(*) FILTER (WHERE payment_status = 'Failed') / COUNT(*) AS failure_rate FROM raw_all GROUP BY 1, 2, 3")
+DELIVERY_ARRIVAL_PROFILE = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT feed, order_dt, COUNT(DISTINCT _metadata_file_name) AS files, MIN(_metadata_last_modified) AS first_arrival, "
+    "MAX(_metadata_last_modified) AS last_arrival, CAST(CAST(MIN(_metadata_last_modified) AS DATE) - order_dt AS INTEGER) "
+    "AS lag_days FROM raw_all WHERE order_dt IS NOT NULL GROUP BY 1, 2")
+PRODUCT_KEY_SHAPES = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT mobile_key, CAST(len(string_split(mobile_key, '/')) AS INTEGER) AS parts, COUNT(*) AS rows FROM raw_all "
+    "WHERE mobile_key IS NOT NULL GROUP BY 1 HAVING len(string_split(mobile_key, '/')) <> 4")
+STATUS_VALUE_PROFILE = "WITH " + ALL_RAW + _RAW_ALL + (
+    "SELECT feed, column_name, value, COUNT(*) AS rows, lower(trim(value)) AS canonical FROM "
+    "(SELECT feed, 'payment_status' AS column_name, payment_status AS value FROM raw_all UNION ALL "
+    "SELECT feed, 'shipping_status', shipping_status FROM raw_all) GROUP BY 1, 2, 3")
+LIST_LANDING_FILES = (
+    "SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, regexp_extract(path, '([^/]*)$', 1) AS file_name, "
+    "size_bytes, modified FROM landing_files WHERE starts_with(path, 'source=IN/format=csv/') AND ends_with(path, '.csv')")
+LOAD_ROW_COUNTS = "WITH " + ALL_RAW + ", " + QUOTES + (
+    " SELECT 'source.in_sales_order' AS table_name, 0 AS rows_before, (SELECT COUNT(*) FROM raw_in) AS rows_after, "
+    "(SELECT COUNT(*) FROM in_typed WHERE bad_column IS NOT NULL) AS rows_rejected UNION ALL "
+    "SELECT 'source.us_sales_order', 0, (SELECT COUNT(*) FROM raw_us), 0 UNION ALL "
+    "SELECT 'source.fr_sales_order', 0, (SELECT COUNT(*) FROM raw_fr), 0 UNION ALL "
+    "SELECT 'source.exg_rate', 0, (SELECT COUNT(*) FROM exg_rate), 0")
+CUSTOMER_LOOKUP_FANOUT = STAR_CTES.rstrip() + (
+    ", m AS (SELECT customer_name, country, region, COUNT(*) AS members FROM customer_dim WHERE customer_name IS NOT NULL "
+    "GROUP BY 1, 2, 3 HAVING COUNT(*) > 1), s AS (SELECT customer_name, country, region, COUNT(*) AS sales FROM cur_all "
+    "GROUP BY 1, 2, 3) SELECT m.customer_name, m.country, m.region, members, sales, sales * (members - 1) AS extra_fact_rows "
+    "FROM m JOIN s ON s.customer_name = m.customer_name AND s.country = m.country AND s.region = m.region")
+PRODUCT_DIM_INCREMENTAL = CURATED + (
+    ", new AS (SELECT DISTINCT mobile_key FROM cur_all c WHERE NOT EXISTS (SELECT 1 FROM product_dim_prev p "
+    "WHERE p.mobile_key IS NOT DISTINCT FROM c.mobile_key)) "
+    "SELECT * FROM product_dim_prev UNION ALL SELECT CAST((SELECT MAX(product_id_pk) FROM product_dim_prev) + ROW_NUMBER() OVER "
+    "(ORDER BY substr(md5(" + _key_text(["mobile_key"]) + "), 1, 6), mobile_key NULLS FIRST) AS BIGINT) AS product_id_pk, "
+    "mobile_key, " + _PARTS + ", 'Y' AS is_active FROM new")
+
+EXPECTED_SQL.update({
+    "promo_code_performance": PROMO_CODE_PERFORMANCE,
+    "payment_mix_by_country": PAYMENT_MIX_BY_COUNTRY,
+    "average_order_value_by_month": AVERAGE_ORDER_VALUE_BY_MONTH,
+    "effective_tax_rate": EFFECTIVE_TAX_RATE,
+    "memory_variant_mix": MEMORY_VARIANT_MIX,
+    "daily_revenue_running_total": DAILY_REVENUE_RUNNING_TOTAL,
+    "reconcile_fact_to_curated": RECONCILE_FACT_TO_CURATED,
+    "fx_gap_sales": FX_GAP_SALES,
+    "quantity_distribution": QUANTITY_DISTRIBUTION,
+    "new_customers_by_month": NEW_CUSTOMERS_BY_MONTH,
+    "fx_monthly_average_rates": FX_MONTHLY_AVERAGE_RATES,
+    "return_rate_by_product": RETURN_RATE_BY_PRODUCT,
+    "payment_failure_rate": PAYMENT_FAILURE_RATE,
+    "delivery_arrival_profile": DELIVERY_ARRIVAL_PROFILE,
+    "product_key_shapes": PRODUCT_KEY_SHAPES,
+    "status_value_profile": STATUS_VALUE_PROFILE,
+    "list_landing_files": LIST_LANDING_FILES,
+    "load_row_counts": LOAD_ROW_COUNTS,
+    "customer_lookup_fanout": CUSTOMER_LOOKUP_FANOUT,
+    "product_dim_incremental": PRODUCT_DIM_INCREMENTAL,
+})
