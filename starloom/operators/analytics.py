@@ -15,6 +15,12 @@ EUR = "eu_total_order_amt"
 CUSTOMER_ID = ["customer_name", "contact_no", "shipping_address"]
 
 
+def _mean(c: str) -> Column:
+    """Mean of the non-NULL values as a double: exact decimal sum over the
+    count (``avg`` of a decimal would round to six places first)."""
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as a double; NULL when either is NULL or den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
@@ -55,7 +61,7 @@ def promo_performance(star: DataFrame) -> DataFrame:
     return star.groupBy("promotion_code", "country").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(EUR).alias("eur_revenue"),
-        F.avg(EUR).cast("double").alias("avg_order_eur"))
+        _mean(EUR).alias("avg_order_eur"))
 
 
 def payment_mix(star: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def quarterly_yoy(star: DataFrame) -> DataFrame:
 
 def order_value_by_month(star: DataFrame) -> DataFrame:
     return star.groupBy("country", "order_year", "order_month").agg(
-        F.avg(EUR).cast("double").alias("avg_order_eur"),
+        _mean(EUR).alias("avg_order_eur"),
         F.max(EUR).alias("max_order_eur"))
 
 
