@@ -512,3 +512,71 @@ EXPECTED_SQL.update({
     "customer_lookup_fanout": CUSTOMER_LOOKUP_FANOUT,
     "product_dim_incremental": PRODUCT_DIM_INCREMENTAL,
 })
+
+
+FX_IMPACT_VS_MONTHLY_RATE = (
+    "WITH " + ALL_RAW + ", " + QUOTES + ", " + _daily(True) + ", "
+    "cur_in AS " + _curated("raw_in", "IN", "APAC", "INR", "eu2inr", "mobile") + ", "
+    "cur_us AS " + _curated("raw_us", "USA", "NA", "USD", "eu2usd", "phone") + ", "
+    "avg_rates AS (SELECT 'IN' AS country, year(exg_dt) AS y, month(exg_dt) AS m, AVG(CAST(eu2inr AS DOUBLE)) AS avg_rate "
+    "FROM daily WHERE eu2inr IS NOT NULL GROUP BY 2, 3 UNION ALL SELECT 'USA', year(exg_dt), month(exg_dt), "
+    "AVG(CAST(eu2usd AS DOUBLE)) FROM daily WHERE eu2usd IS NOT NULL GROUP BY 2, 3), "
+    "s AS (SELECT country, year(order_dt) AS y, month(order_dt) AS m, CAST(SUM(eu_total_order_amt) AS DECIMAL(33,3)) AS d, "
+    "SUM(local_total_order_amt) AS l FROM (SELECT * FROM cur_in UNION ALL SELECT * FROM cur_us) "
+    "WHERE exchange_rate IS NOT NULL AND order_dt IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT s.country, CAST(s.y AS INTEGER) AS order_year, CAST(s.m AS INTEGER) AS order_month, a.avg_rate, "
+    "s.d AS eur_at_daily, CAST(s.l AS DOUBLE) / a.avg_rate AS eur_at_avg, "
+    "CAST(s.d AS DOUBLE) - CAST(s.l AS DOUBLE) / a.avg_rate AS impact FROM s LEFT JOIN avg_rates a "
+    "ON a.country = s.country AND a.y = s.y AND a.m = s.m")
+_NULL_COLS = ["order_id", "customer_name", "mobile_key", "order_quantity", "unit_price", "order_value",
+              "promotion_code", "final_order_amount", "tax_amount", "order_dt", "payment_status",
+              "shipping_status", "payment_method", "payment_provider", "phone", "shipping_address"]
+FEED_NULL_PROFILE = "WITH " + ALL_RAW + _RAW_ALL + " " + " UNION ALL ".join(
+    f"SELECT feed, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM raw_all GROUP BY feed" for c in _NULL_COLS)
+_FLAGS = (
+    ", flags AS (SELECT c.*, CASE "
+    "WHEN NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.order_dt = c.order_dt) THEN 'date' "
+    "WHEN NOT EXISTS (SELECT 1 FROM region_dim r WHERE r.country = c.country AND r.region = c.region) THEN 'region' "
+    "WHEN NOT EXISTS (SELECT 1 FROM customer_dim u WHERE u.customer_name = c.customer_name AND u.country = c.country "
+    "AND u.region = c.region) THEN 'customer' "
+    "WHEN NOT EXISTS (SELECT 1 FROM payment_dim p WHERE p.payment_method = c.payment_method AND p.payment_provider = "
+    "c.payment_provider AND p.country = c.country AND p.region = c.region) THEN 'payment' "
+    "WHEN NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.mobile_key = c.mobile_key) THEN 'product' "
+    "WHEN NOT EXISTS (SELECT 1 FROM promo_dim p WHERE p.promotion_code = COALESCE(c.promotion_code, 'NA') AND "
+    "p.country = c.country AND p.region = c.region) THEN 'promo' END AS missing_lookup FROM cur_all c) ")
+FACT_DROPPED_SALES = STAR_CTES.rstrip() + _FLAGS + (
+    "SELECT order_id, country, order_dt, missing_lookup FROM flags WHERE missing_lookup IS NOT NULL")
+
+
+def _pk_dup(table: str, key: str, name: str) -> str:
+    return (f"SELECT 'pk_dup:{name}' AS check_name, COALESCE(SUM(CASE WHEN k IS NULL OR n > 1 THEN n ELSE 0 END), 0) "
+            f"AS violations FROM (SELECT {key} AS k, COUNT(*) AS n FROM {table} GROUP BY 1)")
+
+
+def _fk_orphan(fk: str, table: str, key: str) -> str:
+    return (f"SELECT 'fk_orphan:{fk}', COUNT(*) FROM fact f WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {table} d WHERE d.{key} = f.{fk})")
+
+
+CHECK_STAR_KEYS = STAR_CTES.rstrip() + _FLAGS + " " + " UNION ALL ".join([
+    _pk_dup("region_dim", "region_id_pk", "region_dim"), _pk_dup("product_dim", "product_id_pk", "product_dim"),
+    _pk_dup("promo_dim", "promo_code_id_pk", "promo_code_dim"), _pk_dup("customer_dim", "customer_id_pk", "customer_dim"),
+    _pk_dup("payment_dim", "payment_id_pk", "payment_dim"), _pk_dup("date_dim", "date_id_pk", "date_dim"),
+    _pk_dup("fact", "order_id_pk", "sales_fact"),
+    _fk_orphan("date_id_fk", "date_dim", "date_id_pk"), _fk_orphan("region_id_fk", "region_dim", "region_id_pk"),
+    _fk_orphan("customer_id_fk", "customer_dim", "customer_id_pk"),
+    _fk_orphan("payment_id_fk", "payment_dim", "payment_id_pk"),
+    _fk_orphan("product_id_fk", "product_dim", "product_id_pk"),
+    _fk_orphan("promo_code_id_fk", "promo_dim", "promo_code_id_pk"),
+    "SELECT 'lookup_fanout:customer', COUNT(*) FROM cur_all c WHERE (SELECT COUNT(*) FROM customer_dim u WHERE "
+    "u.customer_name = c.customer_name AND u.country = c.country AND u.region = c.region) > 1",
+    "SELECT 'lookup_dropped', COUNT(*) FROM flags WHERE missing_lookup IS NOT NULL",
+])
+
+EXPECTED_SQL.update({
+    "fx_impact_vs_monthly_rate": FX_IMPACT_VS_MONTHLY_RATE,
+    "feed_null_profile": FEED_NULL_PROFILE,
+    "fact_dropped_sales": FACT_DROPPED_SALES,
+    "check_star_keys": CHECK_STAR_KEYS,
+})
