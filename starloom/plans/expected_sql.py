@@ -580,3 +580,28 @@ EXPECTED_SQL.update({
     "fact_dropped_sales": FACT_DROPPED_SALES,
     "check_star_keys": CHECK_STAR_KEYS,
 })
+
+
+_TABLE_COUNTS = [
+    ("source.in_sales_order", "raw_in"), ("source.us_sales_order", "raw_us"), ("source.fr_sales_order", "raw_fr"),
+    ("source.exg_rate", "exg_rate"), ("source.final_exg_tbl", "daily"), ("curated.in_sales_order", "cur_in"),
+    ("curated.us_sales_order", "cur_us"), ("curated.fr_sales_order", "cur_fr"),
+    ("consumption.region_dim", "region_dim"), ("consumption.product_dim", "product_dim"),
+    ("consumption.promo_code_dim", "promo_dim"), ("consumption.customer_dim", "customer_dim"),
+    ("consumption.payment_dim", "payment_dim"), ("consumption.date_dim", "date_dim"),
+    ("consumption.sales_fact", "fact"),
+]
+# Table name and the query step that states its rows.
+TABLE_COUNT_SOURCES = _TABLE_COUNTS
+WAREHOUSE_FULL_REFRESH = STAR_CTES + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {cte}) AS row_count" for name, cte in _TABLE_COUNTS)
+EXPORT_STAR_CSV = STAR_CTES + " UNION ALL ".join(
+    f"SELECT '{folder}' AS table_name, (SELECT COUNT(*) FROM {cte}) AS row_count"
+    for folder, cte in [("region_dim", "region_dim"), ("product_dim", "product_dim"), ("promo_dim", "promo_dim"),
+                        ("customer_dim", "customer_dim"), ("payment_dim", "payment_dim"), ("date_dim", "date_dim"),
+                        ("sales_fact", "fact")])
+
+EXPECTED_SQL.update({
+    "warehouse_full_refresh": WAREHOUSE_FULL_REFRESH,
+    "export_star_csv": EXPORT_STAR_CSV,
+})
