@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ..schemas import FACT
 from .dimensions import ALL_DIMENSIONS, CUSTOMER, DATE, PROMO, Dimension, promo_code
