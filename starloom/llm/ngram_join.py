@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -65,25 +65,27 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's first fragment: the grams that a similar one can't all lack."""
         for batch in batches:
-            counts, keys, first = [], [], []
+            counts, keys, first, profiles = [], [], [], []
             for grams in gram_sets(batch.column(1), size):
                 n = len(grams)
                 often = in_bits(common, grams)
                 counts.append(n)
+                profiles.append(fragment_counts(grams).tobytes())
                 keys.append(_set_key(grams))
                 first.append(np.concatenate([grams[~often], grams[often]])[:n - -(-n * percent // 100) + 1 if n else 0].view(np.int64))
             ends = np.cumsum([0, *map(len, first)])
             grams = pa.array(np.concatenate(first)) if first else pa.array([], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), grams)], ["doc_id", "n_shingles", "key", "first"])
+                 pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), grams)],
+                ["doc_id", "n_shingles", "key", "profile", "first"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     folder = new_scratch_dir(spark, "ngram-sets")
-    rows.mapInArrow(firsts, f"doc_id {kind}, n_shingles long, key long, first array<long>").write.parquet(folder, mode="append")
+    rows.mapInArrow(firsts, f"doc_id {kind}, n_shingles long, key long, profile binary, first array<long>").write.parquet(folder, mode="append")
     sets = spark.read.parquet(folder)
 
-    links = _links(rows, _groups(sets), sets, size, percent)
+    links = _links(rows, _groups(sets, percent), sets, size, percent)
     components = connected_components(links)
     joined = sets.select("doc_id", "n_shingles", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
     joined = joined.withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")))
@@ -93,6 +95,14 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def fragment_counts(grams: np.ndarray) -> np.ndarray:
+    """How many grams lie in each of 256 equal fragments of the hash order.
+
+    Counts stop at 255, which can only make two sets look more alike.
+    """
+    return np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+
+
 def _set_key(grams: np.ndarray) -> int:
     """One hash for a whole set; equal sets are compared once."""
     return int(mixed(np.array([np.bitwise_xor.reduce(mixed(grams)) + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
@@ -114,26 +124,50 @@ def _common_grams(rows: DataFrame, size: int) -> np.ndarray:
     return collect_bits(counts.where(F.col("count") >= COMMON).select("gram"))
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """(leader, key): sets that may be similar have a group in common.
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(leader, bin, key): sets that may be similar have a group in common.
 
-    Two similar sets share a gram of their first fragments, and so the
-    smallest set key that has this gram. A group is listed once, however
-    many grams its members share.
+    Two similar sets share a gram of their first fragments, and their sizes
+    differ by less than one step of ``bin``, so that they meet in the bin of
+    the larger one. The group is named by the smallest set key that has the
+    gram there. A group is listed once, however many grams its members share.
     """
-    grams = sets.select("key", F.explode("first").alias("gram"))
+    grams = sets.select("key", "n_shingles", F.explode("first").alias("gram"))
     shared = grams.groupBy("gram").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    return grams.join(shared.drop("last"), "gram").select("leader", "key").distinct()
+    step = F.floor(F.log("n_shingles") / F.log(F.lit(101 / percent))).cast("int")
+    rows = grams.join(shared.select("gram"), "gram").select("gram", "key", F.explode(F.array(step, step + 1)).alias("bin"))
+    met = rows.groupBy("gram", "bin").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
+    return rows.join(met.drop("last"), ["gram", "bin"]).select("leader", "bin", "key").distinct()
 
 
 def _links(rows: DataFrame, groups: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect all similar sets of each group."""
+    """Links that connect all similar sets of each group.
+
+    Members are compared by their counts per fragment first; the full sets
+    are only gathered for those that may still have a partner.
+    """
     spark = rows.sparkSession
+    one = sets.groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "profile"), "doc_id").alias("s")).select("key", "s.*")
+    members = groups.withColumn("task", F.xxhash64("leader", "bin")).join(one, "key")
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_tasks(batches):
+            task, counts = table["task"].to_numpy(), table["n_shingles"].to_numpy()
+            profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, 256)
+            label = np.arange(len(task))
+            for a, b in _runs(task):
+                label[a:b] = a + _labels(_may_match(profiles[a:b], counts[a:b], percent))
+            kept = np.flatnonzero(np.bincount(label, minlength=len(label))[label] > 1)
+            out = table.select(["key", "doc_id", "n_shingles"]).take(pa.array(kept))
+            new = mixed(task[kept].view(np.uint64) + mixed(table["key"].to_numpy()[label[kept]].view(np.uint64)))
+            yield from out.add_column(0, "task", pa.array(new.view(np.int64))).to_batches()
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
     folder = new_scratch_dir(spark, "ngram-groups")
-    one = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    groups.join(one, "key").write.parquet(folder, mode="append")
-    groups = spark.read.parquet(folder)
-    wanted = collect_bits(groups.select(F.xxhash64("doc_id")))
+    spread = _in_blocks(members, F.col("docs") / BLOCK_DOCS)
+    spread.mapInArrow(likely, f"task long, key long, doc_id {kind}, n_shingles long").write.parquet(folder, mode="append")
+    candidates = spark.read.parquet(folder)
+    wanted = collect_bits(candidates.select(F.xxhash64("doc_id")))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,49 +177,81 @@ def _links(rows: DataFrame, groups: DataFrame, sets: DataFrame, size: int, perce
                     [batch.column(0).slice(row, 1), pa.array([_set_key(found)]), pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found.view(np.int64)))],
                     ["doc_id", "key", "grams"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_tasks(batches):
+            keys, lists = table["key"].to_numpy(), table["grams"].combine_chunks()
+            lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+            ends = np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
+            a, b = similar_pairs(table["task"].to_numpy(), lists.flatten().to_numpy().view(np.uint64), ends, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
+
+    # An id may stand on several rows with equal texts; their sets are one.
     full = rows.withColumn("h", F.xxhash64("doc_id")).mapInArrow(grams, f"doc_id {kind}, key long, grams array<long>")
-    sizes = groups.groupBy("leader").agg(F.count("*").alias("docs"), F.sum("n").alias("grams"))
-    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_GRAMS)).cast("int")
-    # Members of a group that is too large for one task meet in pairs of blocks.
+    tasks = _in_blocks(candidates, F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_GRAMS), deal=False)
+    met = tasks.join(full, ["doc_id", "key"]).select("task", "key", "grams")
+    return met.repartition("task").sortWithinPartitions("task", "key").mapInArrow(linked, "a long, b long")
+
+
+def _in_blocks(members: DataFrame, blocks: Column, deal: bool = True) -> DataFrame:
+    """Bring the members of each task together.
+
+    Members of a group that is too large for one task are dealt into blocks,
+    and every two blocks make a task of their own.
+    """
+    sizes = members.groupBy("task").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("grams"))
+    large = sizes.select("task", F.ceil(blocks).cast("int").alias("blocks")).where("blocks > 1")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    pairs = groups.join(sizes.select("leader", blocks.alias("blocks")), "leader").withColumn("own", own).select(
-        "leader", "key", "doc_id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    tasks = pairs.select("key", "doc_id", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    met = full.join(tasks, ["doc_id", "key"]).select("task", "key", "grams")
+    all_blocks = F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)
+    spread = members.join(large, "task", "left").withColumn("own", own).withColumn("other", F.explode(all_blocks))
+    pair = F.xxhash64("task", F.least("own", "other"), F.greatest("own", "other"))
+    spread = spread.withColumn("task", F.when(F.col("blocks").isNull(), F.col("task")).otherwise(pair)).select(members.columns)
+    return spread.repartition("task").sortWithinPartitions("task", "key") if deal else spread
+
+
+def _runs(task: np.ndarray) -> list[tuple[int, int]]:
+    """Row ranges of equal tasks."""
+    first = np.flatnonzero(np.diff(task, prepend=~task[:1]) != 0).tolist()
+    return list(zip(first, [*first[1:], len(task)]))
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, keys, grams, ends in _whole_tasks(batches):
-            a, b = similar_pairs(task, grams, ends, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
-    return met.repartition("task").sortWithinPartitions("task").mapInArrow(linked, "a long, b long")
+def _may_match(profiles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar: two sets differ in as many grams at least
+    as their counts per fragment do."""
+    n = len(counts)
+    apart, wide = np.zeros((n, n), np.int32), profiles.astype(np.int16)
+    for row in range(n):
+        apart[row] = np.abs(wide - wide[row]).sum(1)
+    return (100 + percent) * apart <= (100 - percent) * (counts[:, None] + counts[None, :])
 
 
-def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of complete groups: small ones together, large ones alone."""
-    held: list[pa.RecordBatch] = []
+def _labels(near: np.ndarray) -> np.ndarray:
+    """The first row of each row's component."""
+    label = np.full(len(near), -1)
+    for start in range(len(near)):  # each row is visited once
+        if label[start] < 0:
+            edge = np.array([start])
+            while len(edge):
+                label[edge] = start
+                edge = np.flatnonzero(near[edge].any(0) & (label < 0))
+    return label
+
+
+def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of complete tasks, several small tasks together; rows come sorted."""
+    held, size = [], 0
     for batch in batches:
         for low in range(0, len(batch), 500):
-            part = batch.slice(low, 500)
-            task = part.column(0).to_numpy()
-            held.append(part)
-            if sum(x.column(2).flatten().nbytes for x in held) > 8 * BLOCK_GRAMS // 4 and task[0] != task[-1]:
-                cut = int(np.searchsorted(task, task[-1]))
-                held[-1] = part.slice(0, cut)
-                yield _arrays(held)
-                held = [part.slice(cut)]
+            held.append(batch.slice(low, 500))
+            size += held[-1].nbytes
+            if size > 8 * BLOCK_GRAMS // 2:
+                table = pa.Table.from_batches(held)
+                task = table["task"].to_numpy()
+                if cut := int(np.searchsorted(task, task[-1])):
+                    yield table.slice(0, cut)
+                    held = table.slice(cut).to_batches()
+                    size = sum(x.nbytes for x in held)
     if held:
-        yield _arrays(held)
-
-
-def _arrays(held: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    table = pa.Table.from_batches(held).combine_chunks()
-    grams = table["grams"].combine_chunks()
-    if isinstance(grams, pa.ChunkedArray):
-        grams = pa.concat_arrays(grams.chunks)
-    lengths = grams.value_lengths().to_numpy()
-    return table["task"].to_numpy(), table["key"].to_numpy(), grams.flatten().to_numpy().view(np.uint64), np.cumsum(np.append(0, lengths))
+        yield pa.Table.from_batches(held)
 
 
 def similar_pairs(task: np.ndarray, grams: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -247,12 +313,6 @@ def _count_large(grams: np.ndarray, lengths: np.ndarray, percent: int) -> tuple[
         part[row[own], column[own] - low] = 1
         shared += part @ part.T
     near = 100 * shared >= percent * (lengths[:, None] + lengths[None, :] - shared)
-    label = np.full(n, -1)
-    for start in range(n):  # each row is visited once
-        if label[start] < 0:
-            edge = np.array([start])
-            while len(edge):
-                label[edge] = start
-                edge = np.flatnonzero(near[edge].any(0) & (label < 0))
+    label = _labels(near)
     rest = np.flatnonzero(label != np.arange(n))
     return label[rest], rest
