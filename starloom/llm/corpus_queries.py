@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import bpe, ngram_join, token_files
+from . import bpe, language, ngram_join, paragraphs, personal_data, quality, token_files, url_filter, winnowing
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,68 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The component of each document under links of 80 % shared shingles."""
     return ngram_join.similar_components(documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in passages of the benchmark."""
+    hits = winnowing.benchmark_hits(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    names = F.array_sort(F.col("item_ids").cast("array<string>"))
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share passages with others, and how much of them repeats.
+
+    One row per document with a repeated paragraph; ``n_removed`` counts the
+    paragraphs that an earlier document keeps.
+    """
+    found = paragraphs.repeated_paragraphs(documents(spark, folder))
+    return found.groupBy("doc_id").agg(
+        F.count("*").alias("n_repeated"), F.count_if(~F.col("kept")).alias("n_removed"),
+        F.min("start").alias("first_start"), F.max("end").alias("last_end"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = documents(spark, folder)
+    fold = F.crc32(F.col("doc_id").cast("string"))
+    model = language.fit(docs.where(fold % 5 != 0), fold)
+    found = docs.select("doc_id", language.identifier(model)("text").alias("n"))
+    return found.select(
+        "doc_id", (fold % 5 == 0).alias("held_out"), F.col("n.language").alias("lang_pred"), F.col("n.cosine").alias("score"), "n.rejected")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs of bad text and the verdict on every document."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
+    found = quality.with_quality(documents(spark, folder).select("doc_id", "text"), labels)
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+#: Rules that outrank the host list, and words of hosts that are listed.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/")]
+LISTED_HOSTS = r"(^|[.-])(ads|adult|bets|casino|pills|spam|track)([.-]|$)"
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    hosts = pages.select(url_filter.url_host(F.col("url")).alias("host")).distinct()
+    found = url_filter.judge_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(LISTED_HOSTS)))
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, as counts and span lists."""
+    docs = documents(spark, folder)
+    find = personal_data.spans_finder(personal_data.fit(docs))
+    found = docs.select("doc_id", find("text").alias("f")).select("doc_id", "f.base", "f.spans")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

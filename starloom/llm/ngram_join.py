@@ -132,8 +132,10 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     the larger one. The group is named by the smallest set key that has the
     gram there. A group is listed once, however many grams its members share.
     """
-    grams = sets.select("key", "n_shingles", F.explode("first").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
+    grams = sets.select("key", "n_shingles", F.explode("first").alias("gram")).repartition("gram")
+    # Both sides of the join read the same columns, so Spark deals them out once.
+    shared = grams.groupBy("gram").agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.max("n_shingles").alias("size"))
+    shared = shared.where("leader < last and size > 0")
     step = F.floor(F.log("n_shingles") / F.log(F.lit(101 / percent))).cast("int")
     rows = grams.join(shared.select("gram"), "gram").select("gram", "key", F.explode(F.array(step, step + 1)).alias("bin"))
     met = rows.groupBy("gram", "bin").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
