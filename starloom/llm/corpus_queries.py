@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import bpe, language, ngram_join, paragraphs, personal_data, quality, token_files, url_filter, winnowing
+from . import bpe, language, ngram_join, paragraphs, personal_data, quality, substrings, token_files, url_filter, winnowing
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +106,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that repeat."""
+    found = substrings.without_repeats(documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -183,6 +183,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fiel
     table = np.zeros((SHAPES + 2 * n) * n)
     table[found["cell"].to_numpy(np.int64)] = found["n"]
     shapes, links = table[:SHAPES * n].reshape(-1, n), table[SHAPES * n:].reshape(2, n, n)
+    links[1, 0, 1:] = links[1, 1:, 0] = 0  # a repeat without a label may be one that the rules missed
     prior = (shapes.sum(0) + 1) / (shapes.sum() + n)
     shape_part = np.log((shapes + prior) / (shapes.sum(1, keepdims=True) + 1))
     pairs = links + links.transpose(0, 2, 1) + 1 + 9 * np.eye(n)  # mentions agree unless seen otherwise
