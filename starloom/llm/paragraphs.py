@@ -76,19 +76,28 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each band value of a document, one hash of all its paragraphs there."""
         for batch in batches:
-            for _, _, _, key, grams in paragraph_rows(batch.column(0)):
+            ids = batch.column(1).to_numpy()
+            for text, _, _, key, grams in paragraph_rows(batch.column(0)):
                 for band in range(BANDS):
                     least = band_hash(grams, band)
-                    yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(key.view(np.int64))], ["band", "key"])
+                    order = np.lexsort((key, least, text))
+                    t, b, k = text[order], least[order], key[order]
+                    first = (np.diff(t, prepend=-1) != 0) | (np.diff(b, prepend=~b[:1]) != 0)
+                    k = np.where(first | (np.diff(k, prepend=~k[:1]) != 0), mixed(k), np.uint64(0))  # repeats within a text count once
+                    at = np.flatnonzero(first)
+                    all_keys = np.add.reduceat(k, at) if len(at) else k
+                    yield pa.RecordBatch.from_arrays([pa.array(b[at].view(np.int64)), pa.array(ids[t[at]]), pa.array(all_keys.view(np.int64))], ["band", "doc", "keys"])
 
     folder = new_scratch_dir(spark, "paragraph-bands")
-    met = rows.select("text").mapInArrow(bands, "band long, key long").groupBy("band", "key").agg(F.count("*").alias("n"))
-    groups = met.groupBy("band").agg(F.sum("n").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).where("n > 1")
-    groups.write.parquet(folder, mode="append")
-    groups = spark.read.parquet(folder)
+    met = rows.select("text", F.xxhash64("doc_id").alias("doc")).mapInArrow(bands, "band long, doc long, keys long").repartition("band")
+    shared = met.groupBy("band").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.min("keys").alias("low"), F.max("keys").alias("high")).where("a < b")
+    shared.select("band", (F.col("low") < F.col("high")).alias("differs")).write.parquet(folder, mode="append")
+    shared = spark.read.schema("band long, differs boolean").parquet(folder)
 
-    mixed_bands = collect_bits(groups.where("low < high").select("band"))
+    # Documents with the same paragraphs at a value need no comparison there.
+    mixed_bands = collect_bits(shared.where("differs").select("band"))
 
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +122,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     passages = connected_components(candidates.repartition("task").sortWithinPartitions("task").mapInArrow(verified, "a long, b long"))
 
     # A paragraph may repeat if another one shares its first minimum or is linked to it.
-    first_bands, linked = collect_bits(groups.select("band")), collect_bits(passages.select("node"))
+    first_bands, linked = collect_bits(shared.select("band")), collect_bits(passages.select("node"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

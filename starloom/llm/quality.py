@@ -30,12 +30,19 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def repeated_words(h: Column, size: int = 5) -> Column:
-    """Words that stand in windows of ``size`` words found twice or more.
+def grams_of(words: Column) -> Column:
+    """A hash of each word, then of each word with the next one (the last stands alone)."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return bind(hashes, lambda h: F.concat(h, F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))))
 
-    ``h`` holds a hash of each word. Only texts with a repeat are sorted.
+
+def repeated_words(pairs: Column) -> Column:
+    """Words that stand in windows of five words found twice or more.
+
+    ``pairs`` is the second half of :func:`grams_of`. Only texts with a repeat are sorted.
     """
-    windows = F.transform(F.sequence(F.lit(0), F.size(h) - size), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(size))))
+    size = 5
+    windows = F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - size + 1, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(pairs, i + 2), F.get(pairs, i + 3)))
 
     def covered(found: Column) -> Column:
         placed = F.array_sort(F.transform(found, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
@@ -45,7 +52,7 @@ def repeated_words(h: Column, size: int = 5) -> Column:
         return F.aggregate(places, zero, lambda a, i: F.struct(
             (a["n"] + i + size - F.greatest(i, a["upto"])).alias("n"), (i + size).alias("upto")), lambda a: a["n"])
 
-    return F.when(F.size(h) < size, 0).otherwise(bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w))))
+    return bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))
 
 
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -53,22 +60,18 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``n_words``; ``word_chars`` (characters in words); ``n_symbols``;
     ``n_dup_lines`` (lines with a word that equal an earlier one);
-    ``n_repeat_words``; and ``grams``, a hash of each word and word pair.
+    ``n_repeat_words``; and ``grams``, hashes of all words and word pairs.
     NULL counts as a text without words. Columns of these names are
     replaced; all others stay.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     solid = F.length(F.translate(text, BLANKS, ""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
-    hashes = F.transform(words_of(text), lambda w: F.xxhash64(w))
     made = docs.withColumns({
-        "_h": hashes, "word_chars": solid.cast("long"),
+        "grams": grams_of(words_of(text)), "word_chars": solid.cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
-    pairs = bind(F.col("_h"), lambda h: F.zip_with(h, F.slice(h, 2, F.greatest(F.size(h), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
-    return made.withColumns({
-        "n_words": F.size("_h").cast("long"), "n_repeat_words": bind(F.col("_h"), repeated_words).cast("long"),
-        "grams": F.concat("_h", F.array_compact(pairs))}).drop("_h")
+    return made.withColumns({"n_words": (F.size("grams") / 2).cast("long"), "n_repeat_words": bind(F.slice("grams", (F.size("grams") / 2).cast("int") + 1, F.size("grams")), repeated_words).cast("long")})
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -81,10 +84,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     ids = trusted.select(F.col(trusted.columns[0]).alias("_id")).dropna().distinct()
     share = ids.agg(F.greatest(F.lit(1), F.ceil(F.count("*") / TRUSTED)).alias("n"))
     drawn = ids.where(F.pmod(F.xxhash64("_id"), share.scalar()) == 0)
-    rows = docs.select(F.col(id_col).alias("_id"), F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)).alias("h"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     rows = rows.join(F.broadcast(drawn.withColumn("target", F.lit(1))), "_id", "left")
-    pairs = bind(F.col("h"), lambda h: F.zip_with(h, F.slice(h, 2, F.greatest(F.size(h), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
-    grams = rows.select("target", F.explode(F.concat("h", F.array_compact(pairs))).alias("gram"))
+    grams = rows.select("target", F.explode(grams_of(words_of(F.col("text")))).alias("gram"))
     counts = grams.groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(F.count("*").alias("all"), F.count("target").alias("target"))
     every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").na.fill(0)
     row = every.agg(F.array_sort(F.collect_list(F.struct("id", "target", "all"))).alias("c"), F.sum("target").alias("t"), F.sum("all").alias("a"))
