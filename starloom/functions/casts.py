@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 # Decimal text accepted for numbers: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z is the very end; $ would also match before a last newline.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Accepted date layouts and their patterns.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 DATE_FORMATS = (("yyyy-MM-dd", ISO_DATE_TEXT), ("MM/dd/yyyy", US_DATE_TEXT))
 
 
@@ -46,25 +47,15 @@ def date_from_text(c: Column, formats=DATE_FORMATS) -> Column:
     return expr
 
 
-def whole_from_number(c: Column) -> Column:
-    """A double or decimal rounded half away from zero to a long (ANSI: fails
-    on a non-finite or out-of-range value)."""
-    return c.cast(DecimalType(38, 0)).cast(LongType())
-
-
-def whole_amount(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """A number rounded half away from zero to whole units, held as a
-    fixed-point amount (10.50 gives 11.00)."""
-    return c.cast(DecimalType(38, 0)).cast(DecimalType(precision, scale))
-
-
 def whole_from_number_or_null(c: Column) -> Column:
-    """As ``whole_from_number`` but NULL where the value cannot be stored."""
+    """A double or decimal rounded half away from zero to a long; NULL where
+    the value cannot be stored."""
     return c.try_cast(DecimalType(38, 0)).try_cast(LongType())
 
 
 def whole_amount_or_null(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """As ``whole_amount`` but NULL where the value cannot be stored."""
+    """A number rounded half away from zero to whole units, held as a
+    fixed-point amount (10.50 gives 11.00); NULL where it cannot be stored."""
     return c.try_cast(DecimalType(38, 0)).try_cast(DecimalType(precision, scale))
 
 

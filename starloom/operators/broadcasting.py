@@ -1,34 +1,22 @@
-"""Joins against a small side whose size is checked before broadcasting."""
+"""Joins against a side that is usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup side is broadcast to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+def written_side(side: DataFrame) -> DataFrame:
+    """``side`` written once as Parquet and read again.
 
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    return checked_broadcast_count(small, max_rows)[0]
-
-
-def checked_broadcast_count(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The side is written once as Parquet under the session's checkpoint
-    folder and counted from the file footers, so the decision rests on its
-    real size and the join reads the written rows instead of recomputing
-    them. Beyond the bound it is returned unmarked and Spark falls back to a
-    shuffle join (with AQE skew handling).
+    The planner then knows its size in bytes: it broadcasts a small side and
+    shuffles a large one, and the join doesn't compute the side anew.
     """
     from ..session import new_scratch_dir
 
-    path = new_scratch_dir(small.sparkSession, "side")
-    small.write.parquet(path)
-    small = small.sparkSession.read.parquet(path)
-    n = small.count()
-    return (F.broadcast(small) if n <= max_rows else small), n
+    path = new_scratch_dir(side.sparkSession, "side")
+    side.write.parquet(path, mode="append")
+    return side.sparkSession.read.schema(side.schema).parquet(path)
 
 
 def bounded_broadcast(small: DataFrame) -> DataFrame:

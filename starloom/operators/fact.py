@@ -47,10 +47,6 @@ def build_fact(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                          for f in FACT.fields])
 
 
-LOOKUP_ORDER = (("date", DATE), ("region", None), ("customer", CUSTOMER),
-                ("payment", None), ("product", None), ("promo", PROMO))
-
-
 def lookup_flags(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Curated rows with ``missing_lookup``: the first of date, region,
     customer, payment, product, promo whose lookup fails (a NULL column or

@@ -1,5 +1,5 @@
 """Customer identity clusters: connected members by shared phone digits or
-equal normalized name and address, found by label propagation."""
+equal normalized name and address."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from .components import connected_components
+
 
 IDENTITY = ["customer_name", "contact_no", "shipping_address", "country", "region"]
 
@@ -37,28 +39,15 @@ def link_groups(members: DataFrame) -> DataFrame:
     return by_phone.unionByName(by_name)
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 3,
-                     max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's connected component in the bipartite
-    node-group graph, by repeated min-label exchange through groups.
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Smallest node id of each node's connected component.
 
-    Each round is two aggregates and a join; lineage is cut with
-    ``checkpoint()`` so long chains stay cheap. Stops when no label changes.
+    Each group links its members to its smallest one, so the graph has one
+    link per membership however large a group is.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for i in range(max_rounds):
-        grp = edges.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        via = edges.join(grp, "grp").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        new = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    smallest = edges.groupBy("grp").agg(F.min("node").alias("first"))
+    found = connected_components(edges.join(smallest, "grp").select("node", "first").where("node != first"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

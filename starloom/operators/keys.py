@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .broadcasting import checked_broadcast
+from .broadcasting import written_side
 
 def _as_column(start) -> Column:
     return start if isinstance(start, Column) else F.lit(int(start))
@@ -64,7 +64,7 @@ def bucketed_keys(df: DataFrame, key_col: str, natural: Sequence[str], start=0)
     numbered = tagged.withColumn(
         "_krn", F.row_number().over(Window.partitionBy("_kb").orderBy(*order)))
     # One offset row per non-empty bucket: broadcast only after a count.
-    out = numbered.join(checked_broadcast(offsets), "_kb").withColumn(
+    out = numbered.join(written_side(offsets), "_kb").withColumn(
         key_col, (_as_column(start) + F.col("_koff") + F.col("_krn")).cast("long"))
     return out.drop("_kb", "_koff", "_krn")
 
@@ -82,7 +82,7 @@ def file_row_keys(df: DataFrame, key_col: str, file_col: str, row_col: str,
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(
         file_col, F.coalesce(F.sum("_fmax").over(before), F.lit(0)).alias("_foff"))
-    out = df.join(checked_broadcast(offsets), file_col, "left").withColumn(
+    out = df.join(written_side(offsets), file_col, "left").withColumn(
         key_col, (_as_column(start) + F.col("_foff") + F.col(row_col)).cast("long"))
     return out.drop("_foff")
 

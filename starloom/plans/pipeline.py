@@ -11,7 +11,6 @@ reports read the written stages.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -148,22 +147,17 @@ _PIPELINES: dict[tuple, SalesPipeline] = {}
 _PIPELINES_LOCK = threading.Lock()
 
 
-def _signature(folder: str):
-    """Names, sizes and times of the folder's entries (None if not local)."""
-    try:
-        with os.scandir(folder) as it:
-            return tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in it))
-    except OSError:
-        return None
+def _signature(spark: SparkSession, folder: str):
+    """Names, sizes and times of the folder's entries, on any file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((e.getPath().toString(), e.getLen(), e.getModificationTime()) for e in entries))
 
 
 def pipeline_for(spark: SparkSession, folder: str, fill_limit: int | None = 2) -> SalesPipeline:
     """A pipeline shared by the reports of one session over unchanged
     inputs, so written stages are reused instead of recomputed."""
-    sig = _signature(folder)
-    if sig is None:
-        return SalesPipeline(spark, folder, fill_limit)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), fill_limit, sig)
+    key = (spark.sparkContext.applicationId, fill_limit, _signature(spark, folder))
     with _PIPELINES_LOCK:
         if key not in _PIPELINES:
             _PIPELINES[key] = SalesPipeline(spark, folder, fill_limit)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType,
+from pyspark.sql.types import (DateType, DecimalType, LongType,
                                StringType, StructField, StructType,
                                TimestampNTZType)
 
@@ -68,11 +68,6 @@ CURATED_COLUMNS = [
 ]
 CURATED = _struct(CURATED_COLUMNS)
 
-EXG_RATE = _struct([("exg_key", L), ("exchange_rate_dt", D),
-                    ("eu", IntegerType()), ("eu2usd", RATE), ("eu2inr", RATE)])
-DAILY_RATE = _struct([("exg_dt", D), ("exg_key", L), ("eu", IntegerType()),
-                      ("eu2usd", RATE), ("eu2inr", RATE)])
-
 FACT = _struct([
     ("order_id_pk", L), ("order_code", S), ("date_id_fk", L),
     ("region_id_fk", L), ("customer_id_fk", L), ("payment_id_fk", L),

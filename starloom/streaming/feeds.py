@@ -21,10 +21,15 @@ from ..feeds import FEEDS, Feed
 from ..operators import curate, fx, ingest
 
 
+#: The file source skips files that are older than the newest one by more than this.
+MAX_FILE_AGE = "36500d"
+
+
 def landed_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed rows of files as they arrive in ``path`` (oldest first)."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    # However old a late file is, it is loaded.
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -158,8 +163,13 @@ class DailyRevenue:
                 F.lit(time.time_ns()).cast("long").alias("seq"))
             out.write.mode("overwrite").parquet(f"{self.log}/writer={feed.code}/batch_id={batch_id}/feed={f.code}")
 
-    def current_lo(self):
-        return fx.date_bounds(*self._raws().values()).first()["lo"]
+    def lo_before(self, feed: Feed, batch_id: int):
+        """First order date without a batch, whose rows a replay finds already written."""
+        from ..schemas import raw_sales_schema
+
+        raws = self._raws()
+        raws[feed.code] = read_batches(self.spark, self.raw_sink(feed), raw_sales_schema(feed.contact_column), before=batch_id)
+        return fx.date_bounds(*raws.values()).first()["lo"]
 
     def start(self, feed: Feed, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run one feed's stream: load each batch, then refresh its days."""
@@ -169,7 +179,7 @@ class DailyRevenue:
         schema = raw_sales_schema(feed.contact_column)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            lo = self.current_lo()
+            lo = self.lo_before(feed, batch_id)
             writer(batch, batch_id)
             written = self.spark.read.schema(schema).parquet(f"{self.raw_sink(feed)}/batch_id={batch_id}")
             self.update(feed, written, batch_id, lo)

@@ -107,3 +107,8 @@ def test_quote_rounding_twice(spark):
                                   "source_file string, quote_date string, rate string")
     got = {str(r["quote_dt"]): r["rate"] for r in fx.parse_quotes(lines).collect()}
     assert got == {"2024-01-01": Decimal("1.124"), "2024-01-02": Decimal("1.100")}
+
+
+def test_a_newline_after_a_value_is_no_number_or_date(spark):
+    df = spark.createDataFrame([("12\n", "2024-01-05\n")], "n string, d string")
+    assert df.select(casts.whole_from_text(df.n), casts.amount_from_text(df.n), casts.date_from_text(df.d)).first() == (None, None, None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import casts
 
-NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?\Z")
 
 
 def whole(s):
