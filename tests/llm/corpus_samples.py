@@ -1,23 +1,12 @@
+"""Made-up documents for the tests of the corpus operators."""
+
 import random
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
-
-from starloom.session import build_session
-
 WORDS = "the of and house river stone light green walks under seven quiet moon path Été ñandú übt".split()
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", shuffle_partitions=4, extra_conf={"spark.ui.showConsoleProgress": "false"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
 def prose(seed: int, n: int) -> str:
     """Invented sentences."""
     rng = random.Random(seed)

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import pairs, prose
+from corpus_samples import odd_documents, pairs, prose
 from starloom.llm import language, personal_data, quality, url_filter, winnowing
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import pairs, prose
+from corpus_samples import odd_documents, pairs, prose
 from starloom.llm import ngram_join, paragraphs, substrings
 
 LOW = {c: c + 32 for c in range(65, 91)}

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from conftest import pairs
+from corpus_samples import odd_documents, pairs
 from starloom.llm import bpe, simple8b, token_files
 
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
