@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from .broadcasting import written_side
 from .ranking import rank_within
 
 EUR = "eu_total_order_amt"
@@ -145,12 +146,13 @@ def rfm(curated: DataFrame) -> DataFrame:
     within the country (ties share the lowest rank)."""
     dated = curated.filter(F.col("order_dt").isNotNull())
     latest = dated.agg(F.max("order_dt")).scalar()
-    per = customer_orders(dated).withColumn(
-        "recency_days", F.datediff(latest, F.col("last_dt")).cast("int"))
-    per = rank_within(per, ["country"], "monetary", "_m")
+    customers = written_side(customer_orders(dated).withColumn(
+        "recency_days", F.datediff(latest, F.col("last_dt")).cast("int")))
+    sizes = customers.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
+    per = rank_within(customers, ["country"], "monetary", "_m")
     per = rank_within(per, ["country"], "frequency", "_f")
     per = rank_within(per, ["country"], "recency_days", "_r", descending=True)
-    sized = per.join(F.broadcast(per.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))), "country")
+    sized = per.join(F.broadcast(sizes), "country")
 
     def score(r: str) -> Column:
         return (1 + F.floor(5 * (F.col(r) - 1) / F.col("_n"))).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .dimensions import ALL_DIMENSIONS, CUSTOMER
-from .fact import dropped_sales
+from .fact import lookup_flags
 
 
 def _check(name: str, count_df: DataFrame) -> DataFrame:
@@ -23,11 +23,25 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
                              .otherwise(0)).alias("violations"))
 
 
-def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    """Fact rows whose foreign key matches no dimension row."""
-    keys = dim.select(F.col(pk).alias("_pk")).distinct()
-    return fact.join(keys, fact[fk] == keys["_pk"], "left_anti").agg(
-        F.count(F.lit(1)).alias("violations"))
+def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key, the fact rows that match no dimension row, all
+    counted in one pass over the fact."""
+    fks = [d.fk for d in ALL_DIMENSIONS]
+    df = fact.select(*fks)
+    for d in ALL_DIMENSIONS:
+        keys = dims[d.table].select(F.col(d.key).alias(f"_{d.fk}")).distinct()
+        df = df.join(keys, F.col(d.fk) == F.col(f"_{d.fk}"), "left")
+    counts = df.agg(*[F.count_if(F.col(f"_{fk}").isNull()).alias(f"fk_orphan:{fk}") for fk in fks])
+    return counts.unpivot([], [F.col(f"`fk_orphan:{fk}`") for fk in fks], "check_name", "violations")
+
+
+def lookup_checks(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Sales that match several customers, and sales that get no fact row,
+    counted in one pass over the curated sales."""
+    counts = lookup_flags(curated, dims).agg(
+        F.count_if(F.col("customer_members") > 1).alias("lookup_fanout:customer"),
+        F.count_if(F.col("missing_lookup").isNotNull()).alias("lookup_dropped"))
+    return counts.unpivot([], [F.col(f"`{c}`") for c in counts.columns], "check_name", "violations")
 
 
 def customer_fanout(curated: DataFrame, customers: DataFrame) -> DataFrame:
@@ -50,12 +64,7 @@ def star_key_checks(curated: DataFrame, dims: dict[str, DataFrame], fact: DataFr
               for d in (ALL_DIMENSIONS[1], ALL_DIMENSIONS[4], ALL_DIMENSIONS[5],
                         ALL_DIMENSIONS[2], ALL_DIMENSIONS[3], ALL_DIMENSIONS[0])]
     checks.append(_check("pk_dup:sales_fact", duplicate_keys(fact, "order_id_pk")))
-    checks += [_check(f"fk_orphan:{d.fk}", orphan_keys(fact, d.fk, dims[d.table], d.key))
-               for d in ALL_DIMENSIONS]
-    fan = customer_fanout(curated, dims[CUSTOMER.table]).agg(F.sum("sales").alias("violations"))
-    checks.append(_check("lookup_fanout:customer", fan))
-    dropped = dropped_sales(curated, dims).agg(F.count(F.lit(1)).alias("violations"))
-    checks.append(_check("lookup_dropped", dropped))
+    checks += [orphan_keys(fact, dims), lookup_checks(curated, dims)]
     return reduce(lambda a, b: a.unionByName(b), checks)
 
 

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..feeds import FEEDS
 from ..schemas import FACT
-from .dimensions import ALL_DIMENSIONS, CUSTOMER, DATE, PROMO, Dimension, promo_code
-from .keys import bucketed_keys
-
-# Natural key of a fact row: one curated sale and its matched customer.
-FACT_NATURAL_KEY = ("country", "sales_order_key", "customer_id_fk")
+from .dimensions import ALL_DIMENSIONS, CUSTOMER, PROMO, Dimension, promo_code
 
 
 def _lookup_side(dim: Dimension, table: DataFrame) -> DataFrame:
-    return table.select(F.col(dim.key).alias(dim.fk),
-                        *[F.col(c).alias(f"_{dim.fk}_{c}") for c in dim.lookup])
+    cols = [F.col(dim.key).alias(dim.fk), *[F.col(c).alias(f"_{dim.fk}_{c}") for c in dim.lookup]]
+    if dim is CUSTOMER:
+        # A sale gets one fact row per namesake, so any group that can be
+        # joined at all is small enough to number in one task.
+        namesakes = Window.partitionBy(*dim.lookup).orderBy(dim.key)
+        cols.append(F.row_number().over(namesakes).alias("_namesake"))
+    return table.select(*cols)
+
+
+def fact_key(customers: DataFrame) -> Column:
+    """A key per fact row, from its feed, its load key and the number of its
+    customer among namesakes. Equal inputs give equal keys, and no fact row is
+    moved for it. A key beyond the range of a long raises."""
+    most = customers.groupBy(*CUSTOMER.lookup).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.max("_n"), F.lit(1))).scalar()
+    feed = F.array_position(F.array(*[F.lit(f.country) for f in FEEDS]), F.col("country"))
+    sale = F.col("sales_order_key") * (len(FEEDS) + 1) + feed
+    return sale * most + F.col("_namesake") - 1
 
 
 def attach_keys(curated: DataFrame, dims: dict[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -41,7 +54,7 @@ def build_fact(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows: a unique key, the order id, six keys and six measures,
     the rate and euro amounts narrowed to two decimals."""
     wide = attach_keys(curated, dims)
-    keyed = bucketed_keys(wide, "order_id_pk", FACT_NATURAL_KEY)
+    keyed = wide.withColumn("order_id_pk", fact_key(dims[CUSTOMER.table]))
     values = {"order_code": F.col("order_id")}
     return keyed.select([values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
                          for f in FACT.fields])
@@ -50,7 +63,8 @@ def build_fact(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def lookup_flags(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Curated rows with ``missing_lookup``: the first of date, region,
     customer, payment, product, promo whose lookup fails (a NULL column or
-    no matching member), NULL when all match."""
+    no matching member), NULL when all match. ``customer_members`` counts the
+    customers that the sale matches."""
     df = curated.withColumn("_promo", promo_code(F.col("promotion_code")))
     names = {"date_dim": "date", "region_dim": "region", "customer_dim": "customer",
              "payment_dim": "payment", "product_dim": "product", "promo_code_dim": "promo"}
@@ -58,15 +72,16 @@ def lookup_flags(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     flags = []
     for dim in ALL_DIMENSIONS:
         marker = f"_hit_{dim.fk}"
-        keys = dims[dim.table].select(*[F.col(c).alias(f"_{marker}_{c}") for c in dim.lookup]).distinct()
-        keys = keys.withColumn(marker, F.lit(True))
+        keys = dims[dim.table].groupBy(*[F.col(c).alias(f"_{marker}_{c}") for c in dim.lookup]).agg(
+            F.count(F.lit(1)).alias(marker))
         left_cols = ["_promo" if (dim is PROMO and c == "promotion_code") else c for c in dim.lookup]
         cond = [F.col(lc) == F.col(f"_{marker}_{c}") for lc, c in zip(left_cols, dim.lookup)]
         df = df.join(keys, cond, "left").drop(*[f"_{marker}_{c}" for c in dim.lookup])
         flags.append((names[dim.table], marker))
     for name, marker in reversed(flags):
         missing = F.when(F.col(marker).isNull(), F.lit(name)).otherwise(missing)
-    return df.withColumn("missing_lookup", missing).drop("_promo", *[m for _, m in flags])
+    members = F.coalesce(F.col(f"_hit_{CUSTOMER.fk}"), F.lit(0)).alias("customer_members")
+    return df.select("*", missing.alias("missing_lookup"), members).drop("_promo", *[m for _, m in flags])
 
 
 def dropped_sales(curated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..feeds import PAID
+from .broadcasting import written_side
 from .curate import paid_and_delivered, superseded_rows
 
 # The 16 business columns of a raw table, with the contact named phone.
@@ -35,13 +36,17 @@ def fx_gap_sales(curated: DataFrame) -> DataFrame:
 
 def duplicate_order_lines(raw_all: DataFrame) -> DataFrame:
     """Order ids on two or more loaded lines of a feed. ``identical`` holds
-    when the smallest and largest rows (as structs, NULL-aware) are equal."""
+    when the smallest and largest rows (as structs, NULL-aware) are equal.
+    Ids are counted first, so whole rows are compared for repeated ids only."""
     values = F.struct(*[F.col(c) for c in BUSINESS_COLUMNS])
-    per = raw_all.filter(F.col("order_id").isNotNull()).groupBy("feed", "order_id").agg(
+    ids = raw_all.filter(F.col("order_id").isNotNull())
+    repeated = ids.groupBy("feed", "order_id").agg(F.count(F.lit(1)).alias("lines")).filter("lines >= 2")
+    rows = ids.join(written_side(repeated.drop("lines")), ["feed", "order_id"], "left_semi")
+    per = rows.groupBy("feed", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("_metadata_file_name").alias("files"),
         F.min(values).alias("_lo"), F.max(values).alias("_hi"))
-    return per.filter(F.col("lines") >= 2).select(
+    return per.select(
         "feed", "order_id", "lines", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 

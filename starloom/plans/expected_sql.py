@@ -258,17 +258,19 @@ STAR_CTES = (
     "product_dim AS (" + _member_cte("product_id_pk", ["mobile_key"], "cur_all", ", " + _PARTS) + "), "
     "date_dim AS (" + _DATE_DIM + "), "
     "wide AS (SELECT c.*, d.date_id_pk, r.region_id_pk, cu.customer_id_pk, p.payment_id_pk, pr.product_id_pk, "
-    "pm.promo_code_id_pk FROM cur_all c "
+    "pm.promo_code_id_pk, cu.namesake FROM cur_all c "
     "JOIN date_dim d ON d.order_dt = c.order_dt "
     "JOIN region_dim r ON r.country = c.country AND r.region = c.region "
-    "JOIN customer_dim cu ON cu.customer_name = c.customer_name AND cu.country = c.country AND cu.region = c.region "
+    "JOIN (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_name, country, region ORDER BY customer_id_pk) AS namesake "
+    "FROM customer_dim) cu ON cu.customer_name = c.customer_name AND cu.country = c.country AND cu.region = c.region "
     "JOIN payment_dim p ON p.payment_method = c.payment_method AND p.payment_provider = c.payment_provider "
     "AND p.country = c.country AND p.region = c.region "
     "JOIN product_dim pr ON pr.mobile_key = c.mobile_key "
     "JOIN promo_dim pm ON pm.promotion_code = COALESCE(c.promotion_code, 'NA') AND pm.country = c.country "
     "AND pm.region = c.region), "
-    "fact AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY substr(md5(" + _key_text(["country", "sales_order_key", "customer_id_pk"])
-    + "), 1, 6), country NULLS FIRST, sales_order_key NULLS FIRST, customer_id_pk NULLS FIRST) AS BIGINT) AS order_id_pk, "
+    "fact AS (SELECT CAST((sales_order_key * 4 + CASE country WHEN 'IN' THEN 1 WHEN 'USA' THEN 2 ELSE 3 END) "
+    "* (SELECT MAX(n) FROM (SELECT COUNT(*) AS n FROM customer_dim GROUP BY customer_name, country, region)) "
+    "+ namesake - 1 AS BIGINT) AS order_id_pk, "
     "order_id AS order_code, date_id_pk AS date_id_fk, region_id_pk AS region_id_fk, customer_id_pk AS customer_id_fk, "
     "payment_id_pk AS payment_id_fk, product_id_pk AS product_id_fk, promo_code_id_pk AS promo_code_id_fk, "
     "order_quantity, local_total_order_amt, local_tax_amt, CAST(exchange_rate AS DECIMAL(15,2)) AS exchange_rate, "

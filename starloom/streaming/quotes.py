@@ -1,10 +1,9 @@
-"""Stateful streams: the latest quote per series and repeated India lines.
+"""Streams for the latest quote per series and for repeated India lines.
 
-Both use Structured Streaming aggregations whose state lives in the query's
-checkpoint, so a restart resumes from the last committed batch. Updated
-groups are appended per batch to an update log (``batch_id=N`` folders,
-rewritten if a batch is replayed); the current result is the latest row of
-each group.
+The latest quote is a Structured Streaming aggregation with one state row
+per series. Repeated lines are reduced batch by batch and merged when read.
+Both append to a log of ``batch_id=N`` folders, rewritten if a batch is
+replayed, so a restart resumes from the last committed batch.
 """
 
 from __future__ import annotations
@@ -46,11 +45,33 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
 
 
+def merge_repeats(parts: DataFrame) -> DataFrame:
+    """One row per distinct set of the 16 fields (NULL equals NULL): the
+    earliest ``first`` and the sum of ``occurrences``. Rows are grouped by a
+    256-bit digest of the fields, not by the long texts themselves."""
+    fields = F.struct(*LANDED_FIELDS)
+    per = parts.groupBy(F.sha2(F.to_json(fields), 256).alias("_digest")).agg(
+        F.min("first").alias("first"), F.sum("occurrences").alias("occurrences"), F.first(fields).alias("_fields"))
+    return per.select("first", "_fields.*", "occurrences")
+
+
 def distinct_lines_stream(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Group repeated India lines (all 16 fields equal, NULL equal NULL):
-    first occurrence by (file time, file name, line) and the count."""
-    first = F.min(F.struct("file_modified", "file_name", "file_row")).alias("first")
-    agg = lines.groupBy(*LANDED_FIELDS).agg(first, F.count(F.lit(1)).alias("occurrences"))
-    return _start(agg.select(F.col("first.file_name").alias("first_file_name"),
-                             F.col("first.file_row").alias("first_file_row"), *LANDED_FIELDS, "occurrences"),
-                  path, checkpoint)
+    """Log the distinct India lines of each batch with their first occurrence
+    by (file time, file name, line) and their count. Nothing is kept between
+    batches, so memory does not grow with the lines seen so far."""
+    write = _log_writer(path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write(merge_repeats(batch.select(
+            F.struct("file_modified", "file_name", "file_row").alias("first"), *LANDED_FIELDS,
+            F.lit(1).cast("long").alias("occurrences"))), batch_id)
+
+    return (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_distinct_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct lines of all logged batches."""
+    return merge_repeats(spark.read.parquet(path)).select(
+        F.col("first.file_name").alias("first_file_name"), F.col("first.file_row").alias("first_file_row"),
+        *LANDED_FIELDS, "occurrences")

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starloom.operators import checks, dimensions, fact, keys
+from starloom.operators.broadcasting import written_side
 from starloom.schemas import CURATED
 from conftest import rows
 
@@ -86,3 +87,27 @@ def test_namesakes_multiply_and_null_lookup_drops(spark):
     assert len(chk) == 15
     fan = checks.customer_fanout(cur, dims["customer_dim"]).collect()
     assert [(r["customer_name"], r["members"], r["sales"], r["extra_fact_rows"]) for r in fan] == [("Ann", 2, 2, 2)]
+
+
+def test_fact_keys_are_unique_repeatable_and_need_no_shuffle(spark):
+    cur = _curated(spark, [{"customer_name": "Ann", "contact_no": str(i % 3)} for i in range(9)])
+    other = cur.withColumns({"country": F.lit("FR"), "region": F.lit("EU")})
+    both = cur.unionByName(other)
+    dims = {name: written_side(d) for name, d in _dims(both).items()}
+    f = fact.build_fact(both, dims)
+    assert f.count() == f.select("order_id_pk").distinct().count() == 2 * 9 * 3
+    again = fact.build_fact(both.repartition(5), dims)
+    assert rows(again, "order_id_pk", "order_code", "customer_id_fk") == rows(
+        f, "order_id_pk", "order_code", "customer_id_fk")
+    moved = [e for e in f._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in e]
+    assert not any("sales_order_key" in e for e in moved)
+
+
+def test_checks_count_orphans_per_key(spark):
+    cur = _curated(spark, [{}, {"customer_name": "Bob"}, {"customer_name": None}])
+    dims = _dims(cur)
+    f = fact.build_fact(cur, dims).withColumn("product_id_fk", F.lit(99).cast("long"))
+    f = f.withColumn("date_id_fk", F.lit(None).cast("long"))
+    found = {r["check_name"]: r["violations"] for r in checks.star_key_checks(cur, dims, f).collect()}
+    assert {k for k, v in found.items() if v} == {"fk_orphan:product_id_fk", "fk_orphan:date_id_fk", "lookup_dropped"}
+    assert found["fk_orphan:product_id_fk"] == found["fk_orphan:date_id_fk"] == 2
