@@ -29,6 +29,8 @@ SMALL_GROUP = 40
 BLOCK_DOCS, BLOCK_GRAMS = 3000, 2_000_000
 #: n-grams of a fragment of the order while pairs are counted.
 FRAGMENT = 2048
+#: Rows of a large group's table of overlaps that are counted at once.
+ROWS = 500
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -220,10 +222,10 @@ def _may_match(profiles: np.ndarray, counts: np.ndarray, percent: int) -> np.nda
     """Which sets may be similar: two sets differ in as many grams at least
     as their counts per fragment do."""
     n = len(counts)
-    apart, wide = np.zeros((n, n), np.int32), profiles.astype(np.int16)
-    for row in range(n):
-        apart[row] = np.abs(wide - wide[row]).sum(1)
-    return (100 + percent) * apart <= (100 - percent) * (counts[:, None] + counts[None, :])
+    near, wide = np.zeros((n, n), bool), profiles.astype(np.int16)
+    for row in range(n):  # one row at a time, as n can be in the thousands
+        near[row] = (100 + percent) * np.abs(wide - wide[row]).sum(1) <= (100 - percent) * (counts + counts[row])
+    return near
 
 
 def _labels(near: np.ndarray) -> np.ndarray:
@@ -313,8 +315,12 @@ def _count_large(grams: np.ndarray, lengths: np.ndarray, percent: int) -> tuple[
         own = slice(*np.searchsorted(column, [low, low + FRAGMENT]))
         part = np.zeros((n, min(FRAGMENT, width - low)), np.float32)
         part[row[own], column[own] - low] = 1
-        shared += part @ part.T
-    near = 100 * shared >= percent * (lengths[:, None] + lengths[None, :] - shared)
+        for top in range(0, n, ROWS):
+            shared[top:top + ROWS] += part[top:top + ROWS] @ part.T
+    near = np.zeros((n, n), bool)
+    for i in range(n):
+        both = shared[i].astype(np.int64)
+        near[i] = 100 * both >= percent * (lengths + lengths[i] - both)
     label = _labels(near)
     rest = np.flatnonzero(label != np.arange(n))
     return label[rest], rest

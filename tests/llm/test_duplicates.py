@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
@@ -88,3 +89,21 @@ def test_paragraphs_with_one_changed_word_at_the_edge_are_linked(spark):
     rows = [(0, " ".join(words)), (1, " ".join([*words[:19], "changed"])), (2, " ".join([*words[:10], *(f"z{i}" for i in range(10))]))]
     found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found} == {0, 1}
+
+
+def test_large_groups_are_compared_in_bounded_memory():
+    n = 1500
+    # Seven families of near copies, and every fifth set cut to half its size.
+    sets = [np.delete(np.arange(20), i % 3)[i % 5 == 0 and 10 or 0:].astype(np.uint64) + np.uint64(100 * (i % 7)) for i in range(n)]
+    lengths = np.array([len(s) for s in sets])
+    tracemalloc.start()
+    a, b = ngram_join._count_large(np.concatenate(sets), lengths, 80)
+    ngram_join._may_match(np.zeros((n, 256), np.uint8), lengths, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * n * n
+    plain = [set(s.tolist()) for s in sets]
+    near = np.array([[100 * len(x & y) >= 80 * len(x | y) for y in plain] for x in plain])
+    label = ngram_join._labels(near)
+    rest = np.flatnonzero(label != np.arange(n))
+    assert a.tolist() == label[rest].tolist() and b.tolist() == rest.tolist() and len(rest)
