@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import new_scratch_dir
 from .bit_sets import collect_bits, in_bits
-from .ngram_join import _whole_tasks, similar_pairs
+from .ngram_join import BLOCK_DOCS, _in_blocks, _whole_tasks, similar_pairs
 from .text_arrays import LOWER, NOT_BLANK, Words, byte_class, find_words, hash_runs, hash_words, mixed, text_bytes, text_chunks
 
 #: Words of a paragraph and of a shingle.
@@ -118,8 +118,12 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
             a, b = similar_pairs(table["task"].to_numpy(), lists.flatten().to_numpy().view(np.uint64), ends, percent)
             yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
+    folder = new_scratch_dir(spark, "paragraph-candidates")
     candidates = rows.select("text").mapInArrow(colliding, "task long, key long, grams array<long>").dropDuplicates(["task", "key"])
-    passages = connected_components(candidates.repartition("task").sortWithinPartitions("task").mapInArrow(verified, "a long, b long"))
+    candidates.withColumn("n_shingles", F.size("grams")).write.parquet(folder, mode="append")
+    # A common passage with different words around it gives a group that grows with the corpus.
+    spread = _in_blocks(spark.read.parquet(folder), F.col("docs") / BLOCK_DOCS)
+    passages = connected_components(spread.mapInArrow(verified, "a long, b long"))
 
     # A paragraph may repeat if another one shares its first minimum or is linked to it.
     first_bands, linked = collect_bits(shared.select("band")), collect_bits(passages.select("node"))

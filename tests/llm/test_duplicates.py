@@ -91,6 +91,27 @@ def test_paragraphs_with_one_changed_word_at_the_edge_are_linked(spark):
     assert {r.doc_id for r in found} == {0, 1}
 
 
+def at_most(limit):
+    """Reads whole tasks, and fails where one has more rows than ``limit``."""
+    read = ngram_join._whole_tasks
+
+    def checked(batches):
+        for table in read(batches):
+            assert np.unique(table["task"].to_numpy(), return_counts=True)[1].max() <= limit
+            yield table
+
+    return checked
+
+
+def test_paragraphs_that_share_a_shingle_are_compared_in_blocks(spark, monkeypatch):
+    words = " ".join(f"w{i}" for i in range(19))
+    df = spark.createDataFrame([(i, f"{words} end{i}") for i in range(90)], "doc_id long, text string")
+    monkeypatch.setattr(paragraphs, "BLOCK_DOCS", 10, raising=False)
+    monkeypatch.setattr(paragraphs, "_whole_tasks", at_most(50))
+    found = paragraphs.repeated_paragraphs(df).collect()
+    assert {r.doc_id for r in found} == set(range(90)) and len({r.passage for r in found}) == 1
+
+
 def test_large_groups_are_compared_in_bounded_memory():
     n = 1500
     # Seven families of near copies, and every fifth set cut to half its size.
