@@ -1,7 +1,7 @@
 """Each corpus operator over its whole table, with production settings.
 
 Every function takes the session and the folder of tables and returns one
-row per document (or page); digests stand for long outputs.
+row per document, page or place of a passage; digests stand for long outputs.
 """
 
 from __future__ import annotations
@@ -53,15 +53,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that share passages with others, and how much of them repeats.
+    """Every place of a passage that several documents share.
 
-    One row per document with a repeated paragraph; ``n_removed`` counts the
-    paragraphs that an earlier document keeps.
+    ``passage`` is the same for all places of one passage, so it tells which
+    documents share it; the document with the smallest id keeps it.
     """
-    found = paragraphs.repeated_paragraphs(documents(spark, folder))
-    return found.groupBy("doc_id").agg(
-        F.count("*").alias("n_repeated"), F.count_if(~F.col("kept")).alias("n_removed"),
-        F.min("start").alias("first_start"), F.max("end").alias("last_end"))
+    return paragraphs.repeated_paragraphs(documents(spark, folder))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

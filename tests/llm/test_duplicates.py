@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_samples import odd_documents, pairs, prose
-from starloom.llm import ngram_join, paragraphs, substrings
+from starloom.llm import corpus_queries, ngram_join, paragraphs, substrings
 
 LOW = {c: c + 32 for c in range(65, 91)}
 
@@ -91,6 +91,16 @@ def test_paragraphs_with_one_changed_word_at_the_edge_are_linked(spark):
     assert {r.doc_id for r in found} == {0, 1}
 
 
+def test_repeated_passages_tell_which_documents_share_them(spark, tmp_path):
+    one, two = (" ".join(f"{k}{i}" for i in range(30)) for k in "ab")
+    rows = [(0, one), (1, two), (2, one), (3, two), (4, f"{one}\n{two}")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shared = defaultdict(set)
+    for r in corpus_queries.repeated_passages(spark, str(tmp_path)).collect():
+        shared[r.passage].add(r.doc_id)
+    assert sorted(map(sorted, shared.values())) == [[0, 2, 4], [1, 3, 4]]
+
+
 def at_most(limit):
     """Reads whole tasks, and fails where one has more rows than ``limit``."""
     read = ngram_join._whole_tasks
