@@ -28,6 +28,8 @@ LENGTH, ANCHOR = 400, 16
 #: Strings of a run are compared by how far before the anchor they start, in
 #: classes of so many bytes; strings of one class share LENGTH - CLASS bytes.
 CLASS = 100
+#: Classes of more runs are counted string by string, so that no task holds one whole.
+LARGE_CLASS = 5000
 
 
 class Runs(NamedTuple):
@@ -107,11 +109,11 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["key", "value"])
 
     repeated = rows.select("text").mapInArrow(keys, "key long, value long").repartition("key").groupBy("key").agg(
-        F.min("value").alias("a"), F.max("value").alias("b")).where("a < b").select("key")
+        F.min("value").alias("a"), F.max("value").alias("b"), F.count("*").alias("n")).where("a < b").select("key", (F.col("n") > LARGE_CLASS).alias("large"))
     folder = new_scratch_dir(spark, "repeated-keys")
     repeated.write.parquet(folder, mode="append")
-    repeated = spark.read.schema("key long").parquet(folder)
-    bits = collect_bits(repeated)
+    repeated = spark.read.schema("key long, large boolean").parquet(folder)
+    bits, large = collect_bits(repeated.select("key")), collect_bits(repeated.where("large").select("key"))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes of runs that may repeat in part, by class."""
@@ -147,9 +149,22 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                         [part["run"].combine_chunks().take(pa.array(row[first])) if part["run"].num_chunks != 1 else part["run"].chunk(0).take(pa.array(row[first])),
                          pa.array(base + start[first]), pa.array(base + start[last])], ["run", "low", "high"])
 
-    split = rows.select("text").mapInArrow(parts, "task long, run long, at long, bytes binary").dropDuplicates(["task", "run"])
+    def of_size(batches: Iterator[pa.RecordBatch], wanted: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bits(large, batch.column(0).to_numpy()) == wanted))
+
+    schema = "task long, run long, at long, bytes binary"
+    split = rows.select("text").mapInArrow(parts, schema).dropDuplicates(["task", "run"])
+    if large.any():
+        folder = new_scratch_dir(spark, "repeated-parts")
+        split.write.parquet(folder, mode="append")
+        split = spark.read.schema(schema).parquet(folder)
+        more = _common_in_large(split.mapInArrow(lambda b: of_size(b, True), schema))
+        split = split.mapInArrow(lambda b: of_size(b, False), schema)
     split = split.join(repeated, F.col("task") == F.col("key"), "left_semi")
     ranges = split.repartition("task").sortWithinPartitions("task").mapInArrow(common, "run long, low long, high long")
+    if large.any():
+        ranges = ranges.unionByName(more)
     whole = repeated.select(F.col("key").alias("run"), F.lit(None).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +186,41 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         (F.coalesce(F.col("first") + F.col("high"), "last") + LENGTH).alias("end"))
 
 
+def _common_in_large(parts: DataFrame) -> DataFrame:
+    """(``run``, ``low``, ``high``): strings that occur twice or more in the
+    runs of a class, counted by Spark, one row per string."""
+    spark = parts.sparkSession
+
+    def strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                data, offsets = text_bytes(part.column(3))
+                count = np.diff(offsets) - LENGTH + 1
+                row = np.repeat(np.arange(len(count)), count)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                start = at + offsets[row]
+                task, run, base = (part.column(i).to_numpy() for i in range(3))
+                h = span_hash(prefix_sums(data), start, start + LENGTH) ^ mixed(task.view(np.uint64))[row]
+                if wanted is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64))], ["string"])
+                else:
+                    own = np.flatnonzero(in_bits(wanted, h))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (h[own].view(np.int64), task[row[own]], run[row[own]], (base[row] + at)[own])], ["string", "task", "run", "at"])
+
+    folder = new_scratch_dir(spark, "repeated-in-large")
+    counts = parts.mapInArrow(strings, "string long").groupBy("string").count()
+    counts.where("count > 1").select("string").write.parquet(folder, mode="append")
+    twice = spark.read.schema("string long").parquet(folder)
+    bits = collect_bits(twice)
+    found = parts.mapInArrow(lambda b: strings(b, bits), "string long, task long, run long, at long").join(twice, "string", "left_semi")
+    # Neighbouring strings of a run, at most CLASS of them, become one range.
+    runs = found.groupBy("task", "run").agg(F.array_sort(F.collect_set("at")).alias("all"))
+    edges = lambda step: F.filter("all", lambda x: ~F.array_contains("all", x + step))
+    return runs.select("run", F.explode(F.arrays_zip(edges(-1).alias("low"), edges(1).alias("high"))).alias("r")).select("run", "r.low", "r.high")
+
+
 def _task_chunks(task: np.ndarray, rows: int = 4000) -> Iterator[tuple[int, int]]:
     """Row ranges of whole tasks with about so many rows."""
     low = 0

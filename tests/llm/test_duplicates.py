@@ -122,6 +122,16 @@ def test_paragraphs_that_share_a_shingle_are_compared_in_blocks(spark, monkeypat
     assert {r.doc_id for r in found} == set(range(90)) and len({r.passage for r in found}) == 1
 
 
+def test_strings_of_large_classes_are_counted_apart(spark, monkeypatch):
+    """A passage with different bytes around it gives one run per document."""
+    passage = prose(21, 100)[:430]
+    rows = [(i, prose(100 + i, 60) + passage + prose(200 + i, 60)) for i in range(40)] + [(40, "ab" * 400), (41, "ab" * 300 + passage[:380])]
+    monkeypatch.setattr(substrings, "LARGE_CLASS", 8, raising=False)
+    monkeypatch.setattr(substrings, "_whole_tasks", at_most(8))
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(removed(rows, 400))
+
+
 def test_large_groups_are_compared_in_bounded_memory():
     n = 1500
     # Seven families of near copies, and every fifth set cut to half its size.
