@@ -27,8 +27,13 @@ SAMPLE = 1500
 #: Clusters per language, and the share of their nearest texts that must
 #: carry their language; labels of a corpus can be wrong.
 CLUSTERS, PURITY = 4, 0.5
-#: A text is rejected below this cosine. Single words reach about 0.05.
-NEAREST = 0.02
+#: A text is rejected below this share of the cosine that all but one in a
+#: hundred correctly labelled texts of its length reach. Lengths go by powers
+#: of two; those with fewer than ENOUGH such texts take the limit of the next
+#: shorter ones, or NEAREST.
+SHARE, ENOUGH, NEAREST = 0.5, 20, 0.02
+#: Texts of fewer n-grams are a word or two; sharing none is no sign against them.
+SHORT = 8
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -36,6 +41,7 @@ class Model(NamedTuple):
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: np.ndarray  # least cosine by length
 
 
 def vectors(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,6 +64,20 @@ def normalised(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """The power of two in each text's number of n-grams."""
+    return np.log2(np.maximum(counts.sum(1), 1)).astype(np.int64)
+
+
+def least_cosines(cosine: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The limit of each length class, from correctly labelled texts."""
+    limits = np.full(32, NEAREST)
+    for k in range(32):
+        own = cosine[length == k]
+        limits[k] = SHARE * np.quantile(own, 0.01) if len(own) >= ENOUGH else limits[max(0, k - 1)]
+    return limits
+
+
 def fit(labelled: DataFrame, key: Column, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit centroids on about :data:`SAMPLE` texts per language.
 
@@ -69,7 +89,7 @@ def fit(labelled: DataFrame, key: Column, text_col: str = "text", lang_col: str
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.pmod(key, F.lit(1 << 20)).alias("draw")).dropna()
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return Model(np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32), [])
+        return Model(np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32), [], np.full(32, NEAREST))
     limit = F.coalesce(*(F.when(F.col("lang") == k, F.lit(int((1 << 20) * min(1.0, SAMPLE / n)) + 1)) for k, n in sizes.items()))
     sample = rows.where(F.col("draw") < limit).select("lang", "text")
 
@@ -95,10 +115,14 @@ def fit(labelled: DataFrame, key: Column, text_col: str = "text", lang_col: str
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, counts in vectors(batch.column(1)):
-                best = (normalised(counts, idf) @ centroids.T).argmax(1)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(best)), pa.array(best)], ["lang", "nearest"])
-
-    votes = sample.mapInArrow(nearest, "lang string, nearest long").groupBy("lang", "nearest").count().toPandas()
+                cosine = normalised(counts, idf) @ centroids.T
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, len(counts)), pa.array(cosine.argmax(1)), pa.array(cosine.max(1).astype(float)), pa.array(length_class(counts))],
+                    ["lang", "nearest", "cosine", "length"])
+
+    # About SAMPLE short rows per language.
+    texts = sample.mapInArrow(nearest, "lang string, nearest long, cosine double, length long").toPandas()
+    votes = texts.groupby(["lang", "nearest"]).size().reset_index(name="count")
     languages = made.lang.tolist()
     purity = np.zeros(len(languages))
     for i, lang in enumerate(languages):
@@ -106,7 +130,9 @@ def fit(labelled: DataFrame, key: Column, text_col: str = "text", lang_col: str
         purity[i] = near["count"][near.lang == lang].sum() / max(1, near["count"].sum())
     best = {lang: max(purity[i] for i in range(len(languages)) if languages[i] == lang) for lang in languages}
     keep = [i for i, lang in enumerate(languages) if purity[i] >= min(PURITY, best[lang])]
-    return Model(idf, centroids[keep], [languages[i] for i in keep])
+    right = texts[texts.nearest.isin(keep) & (texts.lang == texts.nearest.map(dict(enumerate(languages))))]
+    limits = least_cosines(right.cosine.to_numpy(), right.length.to_numpy())
+    return Model(idf, centroids[keep], [languages[i] for i in keep], limits)
 
 
 def spherical_clusters(x: np.ndarray, rounds: int = 15) -> np.ndarray:
@@ -136,21 +162,22 @@ def identifier(model: Model) -> Callable[[Column | str], Column]:
     @F.arrow_udf(fields)
     def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            languages, scores = [], []
+            languages, scores, far = [], [], [np.zeros(0, bool)]
             for low, counts in vectors(column):
                 if not model.languages:
                     languages += ["und"] * len(counts)
                     scores.append(np.zeros(len(counts)))
+                    far.append(np.ones(len(counts), bool))
                     continue
                 cosine = normalised(counts, model.idf) @ model.centroids.T
                 best = cosine.argmax(1)
                 lettered = [bool(t and LETTER.search(t)) for t in column.slice(low, len(counts)).to_pylist()]
                 languages += [model.languages[b] if ok else "und" for b, ok in zip(best.tolist(), lettered)]
                 scores.append(np.where(lettered, np.clip(cosine.max(1), 0, 1), 0))
+                far.append((scores[-1] < model.limits[length_class(counts)]) & ((scores[-1] > 0) | (counts.sum(1) >= SHORT)))
             score = np.concatenate(scores).astype(float) if scores else np.zeros(0)
             found = pa.array(languages, pa.string())
-            # Texts with a letter but no n-gram are too short to be unlike any language.
-            unlike = np.array([k == "und" for k in languages], bool) | ((score > 0) & (score < NEAREST))
+            unlike = np.array([k == "und" for k in languages], bool) | np.concatenate(far)
             yield pa.StructArray.from_arrays([found, pa.array(score), pa.array(unlike)], ["language", "cosine", "rejected"])
 
     return nearest

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import defaultdict
 
@@ -57,6 +58,19 @@ def test_repeats_of_personal_data_are_labelled_too(spark, odd_documents):
     assert all(r.clean == r.text for r in found if r.text != text and not r.f.spans)
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    """Random letters stand for languages that the model has not seen."""
+    rng = random.Random(5)
+    junk = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n))
+    rows = [(i, prose(i, 20 + 5 * i), "xx") for i in range(80)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.xxhash64("doc_id"))
+    unknown = [(-1 - i, junk(letters, n), None) for i, (letters, n) in enumerate(
+        (x, n) for x in ("абвгдежзиклмнопрстуфхц", "αβγδεζηθικλμνξοπρστυ", "的一是不了人我在有他这中大来上", "bcdfghjklmnpqrstvwxz") for n in (50, 300))]
+    df = spark.createDataFrame(rows + unknown, "doc_id long, text string, lang string")
+    found = df.select("doc_id", language.identifier(model)("text").alias("n")).collect()
+    assert {r.doc_id for r in found if r.n.rejected} == {r[0] for r in unknown}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "the house under green river walks seven".split(), "bb": "el perro come pescado ñandú camino largo".split(), "cc": "der baum über straße größer schnell".split()}
     rows = []
