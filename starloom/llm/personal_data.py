@@ -85,7 +85,7 @@ def shape(token: str) -> int:
 
 
 class Graph(NamedTuple):
-    """Tokens with a digit or @ of several documents, and their links."""
+    """Tokens of several documents that may be personal data, and their links."""
 
     text: list[int]
     start: list[int]
@@ -96,26 +96,38 @@ class Graph(NamedTuple):
     repeats: list[tuple[int, int]]
 
 
+def likely_tokens(text: str, found: list[tuple[int, int, int]], known: set[str]) -> Iterator[tuple[int, int, str, str, int]]:
+    """Place among the tokens, start, token, normal form and label by the rules
+    of each token that has a digit or @ or whose normal form is known."""
+    k = 0
+    for i, m in enumerate(TOKEN.finditer(text)):
+        token = m[0]
+        signed = "@" in token or any(d in token for d in "0123456789")
+        if not signed and not known:
+            continue
+        core = token.strip(".,;:!?()[]{}\"'<>")
+        same = NORMAL.sub("", core.lower())
+        if not signed and same not in known:
+            continue
+        start = m.start() + token.find(core)
+        while k < len(found) and found[k][2] <= start:
+            k += 1
+        yield i, start, core, same, next((s[1] + 1 for s in found[k:k + 4] if s[0] < start + len(core) and start < s[2]), 0)
+
+
 def token_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
     g = Graph([], [], [], [], [], [], [])
     for row, (text, found) in enumerate(zip(texts, spans)):
-        last, before, k = {}, -2, 0
-        for i, m in enumerate(TOKEN.finditer(text)):
-            token = m[0]
-            if "@" not in token and not any(d in token for d in "0123456789"):
-                continue
-            core = token.strip(".,;:!?()[]{}\"'<>")
-            start = m.start() + token.find(core)
-            while k < len(found) and found[k][2] <= start:
-                k += 1
-            inside = next((s[1] + 1 for s in found[k:k + 4] if s[0] < start + len(core) and start < s[2]), 0)
+        last, before = {}, -2
+        # Only addresses can do without digits, so only they are looked for in plain words.
+        known = {same for *_, same, label in likely_tokens(text, found, set()) if label and len(same) >= 5} if any(s[1] == 0 for s in found) else set()
+        for i, start, core, same, inside in likely_tokens(text, found, known):
             node = len(g.text)
             for values, v in zip(g[:5], (row, start, start + len(core), shape(core), inside)):
                 values.append(v)
             if before == i - 1:
                 g.neighbours.append((node - 1, node))
             before = i
-            same = NORMAL.sub("", core.lower())
             if len(same) >= 5:  # shorter ones repeat by chance
                 if same in last:
                     g.repeats.append((last[same], node))

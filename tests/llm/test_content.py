@@ -58,6 +58,14 @@ def test_repeats_of_personal_data_are_labelled_too(spark, odd_documents):
     assert all(r.clean == r.text for r in found if r.text != text and not r.f.spans)
 
 
+def test_mentions_without_digits_are_labelled_too(spark):
+    """Made-up addresses."""
+    text = "write to jo.smith@mail.example.com today. later jo.smith-mail-example-com again, not some-other-plain-word"
+    df = spark.createDataFrame([(i, text if i == 0 else f"ask ann{i}@example.org in room {i}") for i in range(40)], "doc_id long, text string")
+    found = df.where("doc_id = 0").select(personal_data.spans_finder(personal_data.fit(df))("text").alias("f")).first().f
+    assert [text[s.start:s.end] for s in found.spans] == ["jo.smith@mail.example.com", "jo.smith-mail-example-com"]
+
+
 def test_texts_in_unlearned_languages_are_rejected(spark):
     """Random letters stand for languages that the model has not seen."""
     rng = random.Random(5)
