@@ -157,7 +157,7 @@ def all_spans(texts: list[str], field: Field) -> tuple[list, list]:
     """For each text, what the rules find, and that with what the field adds."""
     base = [rule_spans(t) for t in texts]
     g = token_graph(texts, base)
-    if not g.text or not g.repeats:
+    if not g.text:
         return base, base
     label, n = np.array(g.label), len(KINDS) + 1
     unary = SHAPE_WEIGHT * field.shape[g.shape] - UNFOUND * (np.arange(n) > 0)

@@ -2,6 +2,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_samples import odd_documents, pairs, prose
@@ -66,6 +67,14 @@ def test_mentions_without_digits_are_labelled_too(spark):
     assert [text[s.start:s.end] for s in found.spans] == ["jo.smith@mail.example.com", "jo.smith-mail-example-com"]
 
 
+def test_spans_do_not_depend_on_other_texts_of_a_batch():
+    n = len(personal_data.KINDS) + 1
+    field = personal_data.Field(np.zeros((personal_data.SHAPES, n)), np.zeros((n, n)), np.zeros((n, n)))
+    field.shape[personal_data.shape("12-34")] = [0, 0, 0, 0, 20]
+    alone, together = (personal_data.all_spans(texts, field)[1] for texts in (["call 12-34"], ["call 12-34", "room77 room77"]))
+    assert alone[0] == together[0] == [(5, 3, 10)]
+
+
 def test_texts_in_unlearned_languages_are_rejected(spark):
     """Random letters stand for languages that the model has not seen."""
     rng = random.Random(5)
