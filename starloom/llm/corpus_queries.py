@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import bpe, language, ngram_join, paragraphs, personal_data, quality, substrings, token_files, url_filter, winnowing
+from . import bpe, language, ngram_join, paragraphs, personal_data, quality, quality_model, source_divergence, substrings, token_files, url_filter, whitening, winnowing
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +109,30 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that repeat."""
     found = substrings.without_repeats(documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and their overused terms."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components of all distinct ones.
+
+    ``deviation`` is NULL where it exceeds a long.
+    """
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+#: Documents from this score on are predicted to be good ones.
+GOOD = 0.3
+
+
+def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs, fold = documents(spark, folder), F.crc32(F.col("doc_id").cast("string"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold % 5 != 0)
+    score = quality_model.scorer(quality_model.fit(docs, labels, "quality"))
+    found = docs.select("doc_id", (fold % 5 == 0).alias("held_out"), score("text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
