@@ -36,7 +36,7 @@ FEATURES = ["words", "word length", "upper case", "signs", "digits", "stops", "w
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """One row of :data:`FEATURES` per text; all 0 for a text without words."""
+    """One row of :data:`FEATURES` per text; all 0 for an empty text."""
     found = [np.zeros((0, len(FEATURES)))]
     for low, high in text_chunks(texts, 1 << 20):
         data, offsets = text_bytes(texts.slice(low, high - low))

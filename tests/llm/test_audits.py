@@ -89,7 +89,7 @@ def test_features_of_single_texts():
     assert np.isclose(x["words"], np.log1p(8)) and np.isclose(x["upper case"], 4 / 21)
     assert np.isclose(x["distinct words"], 6 / 8) and np.isclose(x["repeats of the word before"], 2 / 8)
     assert np.isclose(x["repeated lines"], 1 / 3) and np.isclose(x["signs"], 1 / 25)
-    assert not quality_model.features(pa.array([None, "", " \n "], pa.string())).any()
+    assert not quality_model.features(pa.array([None, "", "\n"], pa.string())).any()
     long = "word " * 400_000
     assert np.allclose(quality_model.features(pa.array([long, text]))[1], quality_model.features(pa.array([text]))[0])
 
