@@ -55,7 +55,8 @@ def bucketed_keys(df: DataFrame, key_col: str, natural: Sequence[str], start=0)
     ``natural`` should be unique per row for full determinism; keys are
     unique in any case.
     """
-    tagged = df.withColumn("_kb", key_bucket(natural))
+    # Written once, as both the counts and the numbering read it.
+    tagged = written_side(df.withColumn("_kb", key_bucket(natural)))
     counts = tagged.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
