@@ -7,7 +7,7 @@ to skip work, and decide exactly afterwards.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a bitmap, as a power of two; 2 MB whatever the number of rows.
@@ -31,3 +31,10 @@ def in_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash is in the bitmap."""
     place = hashes.view(np.uint64) >> np.uint64(64 - LOG_BITS)
     return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
+
+
+def in_bits_column(spark: SparkSession, bits: np.ndarray, hashes: Column) -> Column:
+    """The same test as a Spark expression, so that no row goes through Python."""
+    words = spark.createDataFrame([(bits.view(np.int64).tolist(),)], "words array<long>").scalar()
+    place = F.shiftrightunsigned(hashes, 64 - LOG_BITS)
+    return F.getbit(F.get(words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1

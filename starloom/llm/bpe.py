@@ -260,6 +260,25 @@ def decoder(path: str | None = None) -> Callable[[Column | str], Column]:
     return bpe_decode
 
 
+def round_trip(path: str | None = None) -> Callable[[Column | str], Column]:
+    """A function from a text column to its ``ids`` and the text ``decoded``
+    from them, in one Python step instead of two.
+
+    Equals :func:`decoder` applied to the result of :func:`encoder`.
+    """
+    source = read_tokenizer(path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        v = shared_encoder(source).vocabulary
+        for ids, offsets in encoded_batches(source, columns):
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+            decoded = pa.concat_arrays([decode_lists(v, lists.slice(row, 1000)) for row in range(0, max(1, len(lists)), 1000)])
+            yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+
+    return bpe_round_trip
+
+
 def decode_lists(v: Vocabulary, lists: pa.ListArray) -> pa.Array:
     lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)

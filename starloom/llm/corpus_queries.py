@@ -21,9 +21,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text, and the text decoded from them, as digests."""
-    encode, decode = bpe.encoder(), bpe.decoder()
-    ids = documents(spark, folder).select("doc_id", encode("text").alias("ids"))
-    both = ids.select("doc_id", "ids", decode("ids").alias("decoded"))
+    both = documents(spark, folder).select("doc_id", bpe.round_trip()("text").alias("b")).select("doc_id", "b.*")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

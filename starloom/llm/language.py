@@ -46,7 +46,7 @@ class Model(NamedTuple):
 
 def vectors(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """First row and counts of hashed n-grams, for chunks of texts."""
-    for low, high in text_chunks(texts, 1 << 20):
+    for low, high in text_chunks(texts, 1 << 20, 500):  # each row takes a count per feature
         data, offsets = text_bytes(texts.slice(low, high - low))
         h = LOWER[data].astype(np.uint32)
         h[(h < 0x41)] = 0x20  # digits, signs and blanks only part words

@@ -151,7 +151,8 @@ def _links(rows: DataFrame, groups: DataFrame, sets: DataFrame, size: int, perce
     are only gathered for those that may still have a partner.
     """
     spark = rows.sparkSession
-    one = sets.groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "profile"), "doc_id").alias("s")).select("key", "s.*")
+    # Sets are gathered by id, so one that only rows without an id have links with nothing.
+    one = sets.where("doc_id IS NOT NULL").groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "profile"), "doc_id").alias("s")).select("key", "s.*")
     members = groups.withColumn("task", F.xxhash64("leader", "bin")).join(one, "key")
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

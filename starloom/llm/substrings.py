@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from .bit_sets import collect_bits, in_bits
+from .bit_sets import collect_bits, in_bits, in_bits_column
 from .ngram_join import _whole_tasks
 from .text_arrays import mixed, powers, prefix_sums, span_hash, text_bytes, text_chunks
 
@@ -247,10 +247,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     covered = docs.sparkSession.read.schema(covered.schema).parquet(folder).withColumnsRenamed({"doc_id": "id", "row": "r"})
     bits = collect_bits(covered.select(F.xxhash64("id", "r")))
 
-    def plain(batches: Iterator[pa.RecordBatch], touched: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(in_bits(bits, batch.column(3).to_numpy()) == touched))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [_cut((text or "").encode(), spans or []) for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
@@ -258,13 +254,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                              [batch.column(0), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    keyed = rows.withColumn("h", F.xxhash64("doc_id", "row"))
-    schema = f"doc_id {kind}, text string, row long, h long"
-    clean = keyed.mapInArrow(lambda b: plain(b, False), schema).select(
+    touched = in_bits_column(docs.sparkSession, bits, F.xxhash64("doc_id", "row"))
+    clean = rows.where(~touched).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.coalesce("text", F.lit("")).cast("binary").alias("kept"))
-    touched = keyed.mapInArrow(lambda b: plain(b, True), schema)
-    joined = touched.join(covered, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("row").eqNullSafe(F.col("r")), "left")
+    joined = rows.where(touched).join(covered, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("row").eqNullSafe(F.col("r")), "left")
     made = joined.select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return clean.unionByName(made).withColumnRenamed("doc_id", id_col)
 

@@ -71,12 +71,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts hold about ``limit`` bytes; one row at least."""
+def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``rows`` rows whose texts hold about ``limit`` bytes; one row at least."""
     _, offsets = text_bytes(column)
     row = 0
     while row < len(column):
-        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        upto = max(row + 1, min(row + rows, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1))
         yield row, upto
         row = upto
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_samples import odd_documents, pairs, prose
-from starloom.llm import corpus_queries, ngram_join, paragraphs, substrings
+from starloom.llm import bit_sets, corpus_queries, ngram_join, paragraphs, substrings
 
 LOW = {c: c + 32 for c in range(65, 91)}
 
@@ -148,3 +148,17 @@ def test_large_groups_are_compared_in_bounded_memory():
     label = ngram_join._labels(near)
     rest = np.flatnonzero(label != np.arange(n))
     assert a.tolist() == label[rest].tolist() and b.tolist() == rest.tolist() and len(rest)
+
+
+def test_near_copies_without_an_id_keep_their_rows(spark):
+    text = prose(11, 300)
+    docs = spark.createDataFrame([(None, text), (None, text + " end"), (4, text + " fin"), (5, text)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in ngram_join.similar_components(docs).collect())
+    assert len(found) == 4 and found[2:] == [(4, 4), (5, 4)]
+
+
+def test_bits_are_tested_alike_by_spark(spark):
+    hashes = spark.range(5000).select(F.xxhash64("id").alias("h"))
+    bits = bit_sets.collect_bits(hashes.where("h % 3 = 0"))
+    found = hashes.withColumn("hit", bit_sets.in_bits_column(spark, bits, F.col("h"))).toPandas()
+    assert (found.hit.to_numpy() == bit_sets.in_bits(bits, found.h.to_numpy())).all() and found.hit[found.h % 3 == 0].all() and found.hit.mean() < 0.5
