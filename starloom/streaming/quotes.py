@@ -24,7 +24,7 @@ def _log_writer(path: str):
     return process
 
 
-def _start(agg: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def start_log(agg: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return (agg.writeStream.outputMode("update").foreachBatch(_log_writer(path))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -35,7 +35,7 @@ def latest_quote_stream(lines: DataFrame, path: str, checkpoint: str) -> Streami
     quotes = fx.parse_quotes(lines).withColumn("series", series[F.col("source_file")]).filter(
         F.col("series").isNotNull())
     agg = quotes.groupBy("series").agg(F.max(F.struct("quote_dt", "rate")).alias("latest"))
-    return _start(agg.select("series", "latest.quote_dt", "latest.rate"), path, checkpoint)
+    return start_log(agg.select("series", "latest.quote_dt", "latest.rate"), path, checkpoint)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -1,11 +1,15 @@
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from conftest import rows
-from starloom.schemas import LANDED_FIELDS
-from starloom.session import checkpoint_root
+from starloom.feeds import INDIA
+from starloom.schemas import LANDED_FIELDS, LANDED_TEXT
+from starloom.session import checkpoint_root, new_scratch_dir
 from starloom.streaming import quotes
+from starloom.streaming.conversion import ConvertWhenQuoted
+from starloom.streaming.silence import read_silences, silence_stream
 
 
 def _lines(spark, recs):
@@ -28,3 +32,42 @@ def test_repeated_lines_merge_across_batches(spark):
     got = rows(quotes.read_distinct_lines(spark, f"{root}/log"), "order_id", "tax", "first_file_name",
                "first_file_row", "occurrences")
     assert got == [(None, None, "c", 1, 1), ("1", None, "a", 7, 3), ("1", "", "b", 2, 1)]
+
+
+def test_an_alert_comes_before_the_feed_resumes(spark):
+    root = new_scratch_dir(spark, "test-silence")
+    start, schema = datetime(2024, 3, 1, 6), "path string, feed string, modified timestamp_ntz"
+
+    def arrive(*files):  # made-up deliveries
+        spark.createDataFrame([(f"source={f}/{h}.csv", f, start + timedelta(hours=h)) for f, h in files], schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/landing")
+        silence_stream(stream, f"{root}/log", f"{root}/ckpt").awaitTermination()
+        return [(r.feed, r.alert_at, r.resumed_at) for r in read_silences(spark, f"{root}/log").collect()]
+
+    due = start + timedelta(hours=36)
+    assert arrive(("IN", 0), ("US", 36)) == []
+    assert arrive(("US", 37)) == [("IN", due, None)]
+    assert arrive(("US", 50)) == [("IN", due, None)]
+    assert arrive(("IN", 60)) == [("IN", due, start + timedelta(hours=60))]
+
+
+def test_a_sale_waits_for_the_quotes_of_its_day(spark):
+    root = new_scratch_dir(spark, "test-conversion")
+    conversion, lines = ConvertWhenQuoted(spark, root, INDIA), "source_file string, quote_date string, rate string"
+
+    def arrive(orders, quoted):  # made-up sales and quotes
+        sales = [(f"{o}.csv", 1, datetime(2024, 2, 1), o, "Ann", "a/b/c/d", "1", "10", "10", None, "90", "1", d, "Paid", "Delivered", "UPI", "P", "5", "X") for o, d in orders]
+        quotes = [(f, d, r) for d in quoted for f, r in (("eur_inr.csv", "90"), ("eur_usd.csv", "1.1"))]
+        for name, rows_, schema in (("sales", sales, LANDED_TEXT), ("quotes", quotes, lines)):
+            spark.createDataFrame(rows_, schema).coalesce(1).write.mode("append").parquet(f"{root}/in/{name}")
+        read = lambda name, schema: spark.readStream.schema(schema).parquet(f"{root}/in/{name}")
+        query = conversion.start(read("sales", LANDED_TEXT), read("quotes", lines), f"{root}/ckpt")
+        query.awaitTermination()
+        return query, sorted((r.order_id, str(r.quote_dt), r.eur_amount) for r in conversion.converted().collect())
+
+    assert arrive([("A", "2024-01-05"), ("B", "2024-01-09")], ["2024-01-04", "2024-01-05"])[1] == []
+    assert arrive([], ["2024-01-06"])[1] == [("A", "2024-01-05", 1)]
+    query, found = arrive([("late", "2024-01-03"), ("C", "2024-01-06")], [])
+    assert found == [("A", "2024-01-05", 1), ("late", "None", None)]
+    conversion.finish(query)
+    assert [(r.order_id, r.eur_amount) for r in conversion.converted().orderBy("order_id").collect()] == [("A", 1), ("B", None), ("C", 1), ("late", None)]
