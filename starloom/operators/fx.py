@@ -32,14 +32,17 @@ def series_rates(quotes: DataFrame, source_file: str, rate_col: str) -> DataFram
             .withColumnRenamed("quote_dt", "exchange_rate_dt"))
 
 
-def pair_quotes(quotes: DataFrame, how: str = "inner") -> DataFrame:
+def pair_quotes(quotes: DataFrame) -> DataFrame:
+    """The paired rate table of quote lines of both series."""
+    return pair_rates(series_rates(quotes, "eur_inr.csv", "eu2inr"), series_rates(quotes, "eur_usd.csv", "eu2usd"))
+
+
+def pair_rates(inr: DataFrame, usd: DataFrame) -> DataFrame:
     """The paired rate table: one row per date quoted in both series.
 
     ``exg_key`` is the date as yyyymmdd, unique and stable across reloads.
     """
-    inr = series_rates(quotes, "eur_inr.csv", "eu2inr")
-    usd = series_rates(quotes, "eur_usd.csv", "eu2usd")
-    paired = inr.join(usd, "exchange_rate_dt", how)
+    paired = inr.join(usd, "exchange_rate_dt")
     return paired.select(
         date_key(F.col("exchange_rate_dt")).alias("exg_key"),
         "exchange_rate_dt",

@@ -10,56 +10,56 @@ from .pipeline import pipeline_for
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.monthly_revenue(pipeline_for(spark, folder).star)
+    return A.monthly_revenue(pipeline_for(spark, folder).star("date_dim", "region_dim"))
 
 
 def daily_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return A.daily_running_total(pipeline_for(spark, folder).star)
+    return A.daily_running_total(pipeline_for(spark, folder).star("date_dim", "region_dim"))
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_products(pipeline_for(spark, folder).star, 10)
+    return A.top_products(pipeline_for(spark, folder).star("region_dim", "product_dim"), 10)
 
 
 def brand_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return A.brand_share(pipeline_for(spark, folder).star)
+    return A.brand_share(pipeline_for(spark, folder).star("region_dim", "product_dim"))
 
 
 def promo_code_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return A.promo_performance(pipeline_for(spark, folder).star)
+    return A.promo_performance(pipeline_for(spark, folder).star("region_dim", "promo_code_dim"))
 
 
 def payment_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.payment_mix(pipeline_for(spark, folder).star)
+    return A.payment_mix(pipeline_for(spark, folder).star("region_dim", "payment_dim"))
 
 
 def customer_lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return A.customer_lifetime(pipeline_for(spark, folder).star)
+    return A.customer_lifetime(pipeline_for(spark, folder).star("date_dim", "region_dim", "customer_dim"))
 
 
 def weekday_sales_pattern(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline_for(spark, folder)
-    return A.weekday_pattern(p.star, p.dims["date_dim"])
+    return A.weekday_pattern(p.star("date_dim", "region_dim"), p.dims["date_dim"])
 
 
 def quarterly_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return A.quarterly_yoy(pipeline_for(spark, folder).star)
+    return A.quarterly_yoy(pipeline_for(spark, folder).star("date_dim", "region_dim"))
 
 
 def average_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return A.order_value_by_month(pipeline_for(spark, folder).star)
+    return A.order_value_by_month(pipeline_for(spark, folder).star("date_dim", "region_dim"))
 
 
 def effective_tax_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tax_rate(pipeline_for(spark, folder).star)
+    return A.tax_rate(pipeline_for(spark, folder).star("date_dim", "region_dim"))
 
 
 def memory_variant_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return A.memory_mix(pipeline_for(spark, folder).star)
+    return A.memory_mix(pipeline_for(spark, folder).star("region_dim", "product_dim"))
 
 
 def revenue_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.trend_fit(A.monthly_revenue(pipeline_for(spark, folder).star))
+    return A.trend_fit(A.monthly_revenue(pipeline_for(spark, folder).star("date_dim", "region_dim")))
 
 
 def quantity_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,4 +123,4 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline_for(spark, folder)
-    return models.seasonal_forecast(A.daily_running_total(p.star))
+    return models.seasonal_forecast(A.daily_running_total(p.star("date_dim", "region_dim")))

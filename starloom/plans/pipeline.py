@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import FEEDS, FEEDS_BY_CODE, Feed
+from ..feeds import FEEDS, FEEDS_BY_CODE, FX_SERIES, Feed
 from ..operators import curate, dimensions, fact, fx, ingest
 from ..session import new_scratch_dir
 from ..sources.landed import read_table
@@ -85,7 +85,10 @@ class SalesPipeline:
 
     @cached_property
     def exg_rate(self) -> DataFrame:
-        return self.keep(fx.pair_quotes(self.quotes), "exg_rate")
+        """Each series in its own table, and the two paired by date."""
+        series = [self.keep(fx.series_rates(self.quotes, source_file, column), source_file.removesuffix(".csv"))
+                  for source_file, (_, column) in FX_SERIES.items()]
+        return self.keep(fx.pair_rates(*series), "exg_rate")
 
     @cached_property
     def sales_bounds(self) -> DataFrame:
@@ -116,10 +119,9 @@ class SalesPipeline:
     def fact(self) -> DataFrame:
         return self.keep(fact.build_fact(self.curated_all, self.dims), "sales_fact")
 
-    @cached_property
-    def star(self) -> DataFrame:
-        """The fact joined by key to its members: one wide row per fact row."""
-        return star_join(self.fact, self.dims)
+    def star(self, *tables: str) -> DataFrame:
+        """Fact rows with the attributes of the named dimensions."""
+        return star_join(self.fact, {t: self.dims[t] for t in tables})
 
 
 STAR_COLUMNS = {
@@ -134,10 +136,13 @@ STAR_COLUMNS = {
 
 
 def star_join(fact_df: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with the attributes of their members (inner joins by key;
-    the optimizer broadcasts dimensions whose written size is small)."""
+    """Fact rows with the attributes of their members in the given dimensions.
+
+    Every fact row has a member in each dimension, so one that a report does
+    not need can be left out without losing rows. Joins are by key; the
+    optimizer broadcasts dimensions whose written size is small."""
     out = fact_df
-    for dim in dimensions.ALL_DIMENSIONS:
+    for dim in (d for d in dimensions.ALL_DIMENSIONS if d.table in dims):
         side = dims[dim.table].select(F.col(dim.key).alias(dim.fk), *STAR_COLUMNS[dim.table])
         out = out.join(side, dim.fk, "inner")
     return out

@@ -2,7 +2,7 @@
 rows are not shuffled by curation."""
 import os
 
-from starloom.plans import load_queries, star_queries
+from starloom.plans import analytics_queries, load_queries, star_queries
 
 
 def _plan(df):
@@ -36,3 +36,9 @@ def test_ingest_prunes_and_pushes(spark, data_dir):
     raw = ingest.load_usa(read_table(spark, folder, USA.landed_table))
     plan = _plan(raw.filter(F.col("payment_status") == "Paid").select("order_id"))
     assert "PushedFilters: [IsNotNull(payment_status), EqualTo(payment_status,Paid)]" in plan
+
+
+def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = analytics_queries.monthly_revenue_by_country(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2
