@@ -100,7 +100,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", find("text").alias("f")).select("doc_id", "f.base", "f.spans")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Personal data in texts: exact rules, and a skip-chain conditional random field.
 
 The rules find e-mail and IP addresses, card and phone numbers. The field then
-labels the tokens that the rules passed over: neighbours share a potential,
-and so do repeats of a token anywhere in a document, so that loopy message
-passing carries a label from one mention to the others.
+labels the tokens that the rules passed over, secrets among them: neighbours
+share a potential, and all mentions of a token in a document share one with a
+node of their own, so that loopy message passing carries a label from one
+mention to the others, however many there are.
 """
 
 from __future__ import annotations
@@ -21,18 +22,24 @@ from pyspark.sql import functions as F
 
 #: Kinds of spans, in the order of spans that start together; label 0 is none.
 KINDS = ["email", "ip", "card", "phone"]
+#: Kinds with those that only the field labels.
+LABELS = [*KINDS, "secret"]
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Keys and passwords look like letters and digits drawn at random.
+RANDOM, TURN = re.compile(r"[A-Za-z0-9+/_-]{20,}"), re.compile(r"[0-9][A-Za-z]|[A-Za-z](?=[0-9])")
 TOKEN, NORMAL = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^0-9a-z]+")
 
 #: Buckets of token shapes, and documents that the field is fitted on, about.
 SHAPES, SAMPLE = 4096, 20_000
 #: A shape counts for less, and a label costs something, where the rules found nothing.
 SHAPE_WEIGHT, UNFOUND = 0.25, 2.0
-ROUNDS = 10
+#: Message passing ends when no message changes by more than SETTLED. Loops may
+#: keep it from settling, so it ends after ROUNDS in any case.
+SETTLED, ROUNDS = 0.01, 200
 
 
 class Field(NamedTuple):
@@ -78,9 +85,16 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def secrets(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Random-looking strings outside the given spans."""
+    kind = LABELS.index("secret")
+    random = [(m.start(), kind, m.end()) for m in RANDOM.finditer(text) if len(TURN.findall(m[0])) >= 5]
+    return [s for s in random if not any(a < s[2] and s[0] < b for a, _, b in found)] if random else random
+
+
 def shape(token: str) -> int:
     """A bucket for the pattern of letters, digits and signs of a token."""
-    pattern = re.sub(r"[^\W\d_]+", "a", token[:80])
+    pattern = re.sub(r"[^\W\d_]+", "a", token)
     return crc32(re.sub(r"[0-9]+", lambda m: f"{min(len(m[0]), 20)}.", pattern).encode()) % SHAPES
 
 
@@ -93,7 +107,7 @@ class Graph(NamedTuple):
     shape: list[int]
     label: list[int]  # by the rules
     neighbours: list[tuple[int, int]]
-    repeats: list[tuple[int, int]]
+    repeats: list[tuple[int, int]]  # each mention with the first one of its form
 
 
 def likely_tokens(text: str, found: list[tuple[int, int, int]], known: set[str]) -> Iterator[tuple[int, int, str, str, int]]:
@@ -118,7 +132,7 @@ def likely_tokens(text: str, found: list[tuple[int, int, int]], known: set[str])
 def token_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
     g = Graph([], [], [], [], [], [], [])
     for row, (text, found) in enumerate(zip(texts, spans)):
-        last, before = {}, -2
+        first, before = {}, -2
         # Only addresses can do without digits, so only they are looked for in plain words.
         known = {same for *_, same, label in likely_tokens(text, found, set()) if label and len(same) >= 5} if any(s[1] == 0 for s in found) else set()
         for i, start, core, same, inside in likely_tokens(text, found, known):
@@ -129,9 +143,8 @@ def token_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
                 g.neighbours.append((node - 1, node))
             before = i
             if len(same) >= 5:  # shorter ones repeat by chance
-                if same in last:
-                    g.repeats.append((last[same], node))
-                last[same] = node
+                if first.setdefault(same, node) != node:
+                    g.repeats.append((first[same], node))
     return g
 
 
@@ -144,9 +157,11 @@ def beliefs(unary: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> np
     messages = np.zeros((len(source), unary.shape[1]))
     total = unary.copy()
     for _ in range(ROUNDS if len(source) else 0):
-        rest = total[source] - messages[back]
+        rest, old = total[source] - messages[back], messages
         messages = np.logaddexp.reduce(rest[:, :, None] + potential, axis=1)
         messages -= messages.max(1, keepdims=True)
+        if np.abs(messages - old).max() < SETTLED:
+            break
         total = unary.copy()
         np.add.at(total, target, messages)
     p = np.exp(total - total.max(1, keepdims=True))
@@ -156,16 +171,23 @@ def beliefs(unary: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> np
 def all_spans(texts: list[str], field: Field) -> tuple[list, list]:
     """For each text, what the rules find, and that with what the field adds."""
     base = [rule_spans(t) for t in texts]
-    g = token_graph(texts, base)
+    more = [[*s, *secrets(t, s)] for t, s in zip(texts, base)]
+    g = token_graph(texts, [sorted(s) for s in more])
     if not g.text:
-        return base, base
-    label, n = np.array(g.label), len(KINDS) + 1
+        return base, [sorted(s) for s in more]
+    label, n = np.array(g.label), len(LABELS) + 1
     unary = SHAPE_WEIGHT * field.shape[g.shape] - UNFOUND * (np.arange(n) > 0)
+    # Mentions of one form meet in a node of their own. Those without a label
+    # look alike and were missed alike, so together they weigh as much as one.
+    repeats = np.array(g.repeats, np.int64).reshape(-1, 2)
+    forms, hub = np.unique(repeats[:, 0], return_inverse=True)
+    mentions = np.concatenate([np.column_stack([len(label) + hub, repeats[:, 1]]), np.column_stack([len(label) + np.arange(len(forms)), forms])])
+    missed = np.bincount(mentions[:, 0], label[mentions[:, 1]] == 0, len(label) + len(forms))
+    unary[mentions[:, 1]] /= np.maximum(missed[mentions[:, 0]], 1)[:, None]
     unary[label > 0] = np.where(np.arange(n) == label[label > 0][:, None], 0, -30.0)
-    pairs = lambda e: np.array(e, np.int64).reshape(-1, 2)
-    p = beliefs(unary, [(pairs(g.neighbours), field.neighbours), (pairs(g.repeats), field.repeats)])
-    more = [list(s) for s in base]
-    for i in np.flatnonzero((label == 0) & (p[:, 0] < 0.5)).tolist():
+    unary = np.concatenate([unary, np.zeros((len(forms), n))])
+    p = beliefs(unary, [(np.array(g.neighbours, np.int64).reshape(-1, 2), field.neighbours), (mentions, field.repeats)])
+    for i in np.flatnonzero((label == 0) & (p[:len(label), 0] < 0.5)).tolist():
         more[g.text[i]].append((g.start[i], int(p[i, 1:].argmax()), g.end[i]))
     return base, [sorted(s) for s in more]
 
@@ -176,13 +198,14 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fiel
     The sample is drawn by a hash of the id. Potentials are fitted piece by
     piece, as smoothed log ratios of counts.
     """
-    n, count = len(KINDS) + 1, docs.count()
+    n, count = len(LABELS) + 1, docs.count()
     sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(max(1, count // SAMPLE))) == 0).select(F.col(text_col).alias("text"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _with_signs(batch.column(0))[0]
-            g = token_graph(texts, [rule_spans(t) for t in texts])
+            spans = [rule_spans(t) for t in texts]
+            g = token_graph(texts, [sorted([*s, *secrets(t, s)]) for t, s in zip(texts, spans)])
             label = np.array(g.label, np.int64)
             cells = [np.array(g.shape, np.int64) * n + label]
             for j, e in enumerate((g.neighbours, g.repeats)):
@@ -198,14 +221,15 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fiel
     links[1, 0, 1:] = links[1, 1:, 0] = 0  # a repeat without a label may be one that the rules missed
     prior = (shapes.sum(0) + 1) / (shapes.sum() + n)
     shape_part = np.log((shapes + prior) / (shapes.sum(1, keepdims=True) + 1))
-    pairs = links + links.transpose(0, 2, 1) + 1 + 9 * np.eye(n)  # mentions agree unless seen otherwise
+    # Neighbours, and mentions of one form far more, agree unless seen otherwise.
+    pairs = links + links.transpose(0, 2, 1) + 1 + np.array([9, 99])[:, None, None] * np.eye(n)
     share = pairs / pairs.sum((1, 2), keepdims=True)
     ratio = np.log(share / (share.sum(2, keepdims=True) * share.sum(1, keepdims=True)))
     return Field(shape_part, ratio[0], ratio[1])
 
 
 def _with_signs(texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """Texts with a digit or @, which all personal data has, and their rows."""
+    """Texts with a digit or @, which all personal data and secrets have, and their rows."""
     has = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)
     return texts.filter(has).to_pylist(), np.flatnonzero(has.to_numpy(zero_copy_only=False))
 
@@ -234,7 +258,7 @@ def _span_lists(spans: list, rows: np.ndarray, n: int) -> pa.ListArray:
     counts = np.zeros(n + 1, np.int32)
     counts[rows + 1] = [len(s) for s in spans]
     values = pa.StructArray.from_arrays(
-        [pa.array([KINDS[k] for _, k, _ in flat], pa.string()), pa.array([a for a, _, _ in flat], pa.int64()), pa.array([b for _, _, b in flat], pa.int64())],
+        [pa.array([LABELS[k] for _, k, _ in flat], pa.string()), pa.array([a for a, _, _ in flat], pa.int64()), pa.array([b for _, _, b in flat], pa.int64())],
         ["kind", "start", "end"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), values)
 

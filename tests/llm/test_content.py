@@ -68,9 +68,9 @@ def test_mentions_without_digits_are_labelled_too(spark):
 
 
 def test_spans_do_not_depend_on_other_texts_of_a_batch():
-    n = len(personal_data.KINDS) + 1
+    n = len(personal_data.LABELS) + 1
     field = personal_data.Field(np.zeros((personal_data.SHAPES, n)), np.zeros((n, n)), np.zeros((n, n)))
-    field.shape[personal_data.shape("12-34")] = [0, 0, 0, 0, 20]
+    field.shape[personal_data.shape("12-34")] = [0, 0, 0, 0, 20, 0]
     alone, together = (personal_data.all_spans(texts, field)[1] for texts in (["call 12-34"], ["call 12-34", "room77 room77"]))
     assert alone[0] == together[0] == [(5, 3, 10)]
 
@@ -155,3 +155,14 @@ def test_url_verdicts(spark, monkeypatch):
         monkeypatch.setattr(url_filter, "MAX_WORDS", words)
         assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed).collect()} == cases
     assert url_filter.judge_urls(pages.where(F.lit(False)), rules, listed).count() == 0
+
+
+def test_all_of_many_mentions_are_labelled(spark):
+    """Made-up addresses and a made-up key."""
+    key = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"
+    docs = [(0, "write to jo.smith@mail.example.com" + " or jo.smith-mail-example-com" * 60), (1, "room 77b " * 30), (2, f'token = "{key}"### in version 3.'),
+            *[(i, f"ask ann{i}@example.org in room {i}, room {i} and 12-{i}") for i in range(3, 60)]]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: [(r.text[s.start:s.end], s.kind) for s in r.f.spans] for r in df.withColumn("f", personal_data.spans_finder(personal_data.fit(df))("text")).collect()}
+    assert found[0] == [("jo.smith@mail.example.com", "email")] + [("jo.smith-mail-example-com", "email")] * 60
+    assert found[1] == [] and found[2] == [(key, "secret")] and all(len(found[i]) == 1 for i in range(3, 60))
