@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from corpus_samples import odd_documents  # noqa: F401
+from corpus_samples import odd_documents
 from pyspark.sql import functions as F
 
 from starloom.llm import corpus_queries, quality_model, source_divergence, whitening
@@ -111,7 +111,7 @@ def test_held_out_quality(spark, data_dir):
     assert good.predicted.mean() > 0.98 and bad.predicted.mean() < 0.1
 
 
-def test_quality_model_of_odd_rows(spark, odd_documents):  # noqa: F811
+def test_quality_model_of_odd_rows(spark, odd_documents):
     labels = spark.createDataFrame([(i, i % 2, "clash") for i in range(12)] + [(None, 1, ""), (3, None, ""), (5, 1, "")], "doc_id long, good int, x string")
     for known in (labels, labels.limit(0), labels.where("good = 1")):
         score = quality_model.scorer(quality_model.fit(odd_documents, known, "good"))

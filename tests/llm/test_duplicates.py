@@ -91,6 +91,49 @@ def test_paragraphs_with_one_changed_word_at_the_edge_are_linked(spark):
     assert {r.doc_id for r in found} == {0, 1}
 
 
+def similar_lines(rows):
+    """(id, start, end) of lines of ten words or more that repeat across documents, by comparing all."""
+    lines = []
+    for doc, text in rows:
+        at = 0
+        for line in (text or "").encode().split(b"\n"):
+            words = re.findall(rb"[^ \t-\r]+", line)
+            if doc is not None and len(words) >= 10:
+                start = at + line.index(words[0])
+                lines.append(((doc, start, at + len(line.rstrip())), shingles(line.decode())))
+            at += len(line) + 1
+    links = [(i, j) for i, (_, a) in enumerate(lines) for j, (_, b) in enumerate(lines[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    group = list(range(len(lines)))
+    for _ in lines:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    docs = defaultdict(set)
+    for i, g in enumerate(group):
+        docs[g].add(lines[i][0][0])
+    return {lines[i][0] + (lines[i][0][0] == min(docs[g]),) for i, g in enumerate(group) if len(docs[g]) > 1}
+
+
+def test_repeated_lines_equal_brute_force(spark, odd_documents):
+    lines = [prose(50 + i, 12 + 9 * i).replace("\n", " ") for i in range(12)]
+    near = [x.replace("moon", "sun", 1) for x in lines]
+    more = [(100 + i, "\n".join([lines[i], "short line", near[(i + 3) % 12], prose(900 + i, 40)])) for i in range(12)]
+    docs = odd_documents.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    wanted = similar_lines(pairs(docs.distinct()))
+    found = {(r.doc_id, r.start, r.end, r.kept) for r in paragraphs.repeated_paragraphs(docs).collect()}
+    assert len(wanted) > 20 and wanted <= found
+
+
+def test_long_passages_in_running_text_are_found(spark):
+    """Passages of 50 words amid other words, without sentences or lines."""
+    passages = [" ".join(f"p{i}x{j}" for j in range(50)) for i in range(200)]
+    around = lambda d: " ".join(f"d{d}y{j}" for j in range(30))
+    rows = [(2 * i + k, f"{around(2 * i + k)} {p} {around(-2 * i - k - 1)}") for i, p in enumerate(passages) for k in (0, 1)]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) >= 0.95 * len(rows)
+    texts = dict(rows)
+    assert all(texts[r.doc_id].encode()[r.start:r.end].decode() in passages[r.doc_id // 2] for r in found)
+
+
 def test_repeated_passages_tell_which_documents_share_them(spark, tmp_path):
     one, two = (" ".join(f"{k}{i}" for i in range(30)) for k in "ab")
     rows = [(0, one), (1, two), (2, one), (3, two), (4, f"{one}\n{two}")]

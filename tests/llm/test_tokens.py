@@ -65,6 +65,6 @@ def test_token_files_of_an_empty_table(spark, odd_documents, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/empty", lambda ids: {"crc": 0}, "crc long").count() == 0
 
 
-def test_round_trip_equals_both_steps(spark, odd_documents):  # noqa: F811
+def test_round_trip_equals_both_steps(spark, odd_documents):
     both = odd_documents.select("doc_id", "text", bpe.round_trip()("text").alias("b"), bpe.encoder()("text").alias("ids")).collect()
     assert all(r.b.ids == r.ids and r.b.decoded == (r.text or "") for r in both)
