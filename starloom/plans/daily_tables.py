@@ -78,15 +78,26 @@ class DailyTable:
     def replace(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
         """Replace the days whose rows changed; returns them with their numbers of rows."""
         fresh, changed = self.changes(rows, days)
-        version = (self.days().agg(F.max("version")).first()[0] or 0) + 1
+        version = self._next_version()
         # Few files per day, and several for a very large one.
         out = fresh.join(changed.select("day"), "day", "left_semi").hint("rebalance", "day")
         out.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/version={version}")
-        commit = f"{self.root}/_days/version={version}"
-        changed.select("day", "rows_before", "rows", "digest").coalesce(1).write.mode("overwrite").parquet(commit)
+        commit = self._commit(changed, version)
         date = F.when(F.col("day") != NO_DAY, F.col("day")).cast("date")
         return self.spark.read.schema(changed.schema).parquet(commit).select(date.alias(self.date_col), "rows_before", F.col("rows").alias("rows_after"))
 
+    def record(self, rows: DataFrame) -> None:
+        """Remember what each day holds, to find changes later, without storing the rows."""
+        self._commit(self.changes(rows)[1], self._next_version())
+
+    def _next_version(self) -> int:
+        return (self.days().agg(F.max("version")).first()[0] or 0) + 1
+
+    def _commit(self, changed: DataFrame, version: int) -> str:
+        path = f"{self.root}/_days/version={version}"
+        changed.select("day", "rows_before", "rows", "digest").coalesce(1).write.mode("overwrite").parquet(path)
+        return path
+
 
 def curated_table(wh: Warehouse, country: str) -> DailyTable:
     return DailyTable(wh.spark, f"{wh.root}/curated_by_day/{country}", "order_dt", ["sales_order_key"])
@@ -120,6 +131,6 @@ def refresh_days(wh: Warehouse, feeds: list[LandedFeed | LandedFiles], quote_lin
         report = curated_table(wh, feed.country).replace(curate.curate_feed(rows, daily, feed), days)
         reports.append(report.select(F.lit(feed.country).alias("country"), "order_dt", "rows_before", "rows_after"))
     # The rates and the load are recorded last, so a refresh that stopped finds its days again.
-    rates.replace(daily)
+    rates.record(daily)
     wh.mark("curated by day", str(load))
     return curate.union_curated(reports)
