@@ -77,7 +77,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
-#: Rules that outrank the host list, and words of hosts that are listed.
+#: Rules that outrank the list of pages, and words of hosts whose pages are all listed.
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
     url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
@@ -86,10 +86,18 @@ LISTED_HOSTS = r"(^|[.-])(ads|adult|bets|casino|pills|spam|track)([.-]|$)"
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its url."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    hosts = pages.select(url_filter.url_host(F.col("url")).alias("host")).distinct()
-    found = url_filter.judge_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(LISTED_HOSTS)))
+    """Allow or block every page by its url.
+
+    Listed are the pages of hosts that :data:`LISTED_HOSTS` names, and pages
+    whose text fails the base rules of quality each time it was fetched, so
+    that a later crawl can leave them out.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    host, address = url_filter.url_host(F.col("url")), url_filter.page_address(F.col("url"))
+    texts = pages.select(host.rlike(LISTED_HOSTS).alias("named"), address.alias("address"), quality.page_text(F.col("html")).alias("text"))
+    judged = quality.with_counts(texts).withColumn("poor", quality.fails_base_rules())
+    listed = judged.groupBy("address").agg((F.bool_or("named") | F.bool_and("poor")).alias("listed")).where("listed")
+    found = url_filter.judge_urls(pages.drop("html"), URL_RULES, listed, key_of=url_filter.page_address)
     return found.select("page_id", "host", "path", "rule", "verdict")
 
 

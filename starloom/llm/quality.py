@@ -17,8 +17,9 @@ SYMBOLS = "#*$%&|<>"
 BUCKETS, PRIOR = 8192, 1.0
 #: Trusted texts that the target is estimated from, about.
 TRUSTED = 10_000
-#: Texts are kept from this mean log-likelihood ratio on, in nats per n-gram.
-THRESHOLD = -0.15
+#: Texts are kept from this mean log-likelihood ratio on, in nats per n-gram. It
+#: lies below the ratios of nearly all good texts of a labelled sample.
+THRESHOLD = -0.07
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,6 +31,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def page_text(html: Column) -> Column:
+    """The text of a web page without its head, scripts, menus and footer.
+
+    Headings are left out too, as many pages repeat theirs in the text.
+    """
+    body = F.regexp_replace(html, r"(?is)<!--.*?-->|<(head|script|style|nav|footer|h[1-6])\b.*?</\1\s*>", " ")
+    return F.regexp_replace(body, r"<[^>]*>|&#?\w+;", " ")
+
+
 def grams_of(words: Column) -> Column:
     """A hash of each word, then of each word with the next one (the last stands alone)."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -74,6 +84,11 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return made.withColumns({"n_words": (F.size("grams") / 2).cast("long"), "n_repeat_words": bind(F.slice("grams", (F.size("grams") / 2).cast("int") + 1, F.size("grams")), repeated_words).cast("long")})
 
 
+def fails_base_rules() -> Column:
+    """Fewer than ten words, or more than a fifth of them in repeats, by the columns of :func:`with_counts`."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row with the log-likelihood ratio of every bucket, as an array.
 
@@ -104,5 +119,5 @@ def with_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get("_ratios", F.pmod(g, F.lit(BUCKETS)).cast("int")))
     counted = with_counts(docs, text_col).withColumn("_ratios", log_ratios(docs, trusted, id_col, text_col).scalar())
     counted = counted.withColumn("score", F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)).drop("grams", "_ratios")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = fails_base_rules()
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= THRESHOLD))

@@ -1,14 +1,16 @@
 """URL verdicts from rules and from a cascade of Bloom filters.
 
-A Bloom filter of the listed hosts also lets some others pass. A second one
-encodes those, taken from all hosts of the corpus, a third one the listed
-hosts that the second lets pass, and so on until none is left. For every host
-of the corpus the cascade then gives the exact answer without a join. All of
-it is Spark expressions.
+A Bloom filter of the listed keys, hosts or page addresses, also lets some
+others pass. A second one encodes those, taken from all keys of the corpus, a
+third one the listed keys that the second lets pass, and so on until none is
+left. For every key of the corpus the cascade then gives the exact answer
+without a join. All of it is Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,10 @@ from ..session import new_scratch_dir
 
 #: Bits per key and hashes of each filter.
 BITS_PER_KEY, HASHES = 12, 4
-#: Largest cascade, in 64-bit words, that is sent to every task (64 MB).
-MAX_WORDS = 8 << 20
+#: Share of foreign keys that a filter lets pass, rounded up from 0.65 %.
+PASSED = 0.01
+#: Largest cascade, in bits, that is sent to every task (64 MB).
+MAX_BITS = 1 << 29
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,6 +46,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def page_address(url: Column) -> Column:
+    """Host and path, which name a page however it is linked to; a missing path is ``/``."""
+    path = url_path(url)
+    return F.concat(url_host(url), F.when(path == "", "/").otherwise(path))
+
+
 def longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Column]:
     """Text and verdict of the longest rule that fits, or NULL."""
     text = verdict = F.lit(None).cast("string")
@@ -77,13 +87,10 @@ def _in_filter(key: Column, level: int, size: int, words: Column) -> Column:
     return found
 
 
-def build_cascade(keys: DataFrame) -> Cascade | None:
-    """Build the filters for a table of distinct ``key`` and ``listed``.
-
-    Returns None if they would be larger than :data:`MAX_WORDS`.
-    """
+def build_cascade(keys: DataFrame) -> Cascade:
+    """Build the filters for a table of distinct ``key`` and ``listed``."""
     spark = keys.sparkSession
-    folder, sizes, used = new_scratch_dir(spark, "url-cascade"), [], 0
+    folder, sizes = new_scratch_dir(spark, "url-cascade"), []
     keys = keys.where("key is not null")
     levels = None
     while True:
@@ -97,9 +104,6 @@ def build_cascade(keys: DataFrame) -> Cascade | None:
         if level and not count:
             return Cascade(levels, sizes)
         size = max(1, -(-count * BITS_PER_KEY // 64))
-        used += size
-        if used > MAX_WORDS:
-            return None
         places = own.select(F.explode(F.array(*_places(F.col("key"), level, size))).alias("place"))
         bits = places.groupBy(F.shiftright("place", 6).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
         # One row of bounded size, put in order.
@@ -109,28 +113,46 @@ def build_cascade(keys: DataFrame) -> Cascade | None:
         levels = spark.read.schema("level int, words array<long>").parquet(folder)
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, url_col: str = "url") -> DataFrame:
+def cascade_parts(keys: DataFrame) -> int:
+    """In how many parts to cut the keys so that no cascade exceeds :data:`MAX_BITS`."""
+    n = keys.agg(F.count_if("listed").alias("listed"), F.count("*").alias("all")).first()
+    return max(1, -(-int(BITS_PER_KEY * (n["listed"] + PASSED * n["all"])) // MAX_BITS))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, url_col: str = "url",
+               key_of: Callable[[Column], Column] = url_host) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row.
 
-    The longest fitting rule decides; without one, hosts of the one-column
-    table ``listed`` are blocked and all others allowed. NULL urls have an
-    empty host and path. Columns of these names are replaced, all others
-    stay. A list too large for a cascade is joined instead.
+    The longest fitting rule decides; without one, urls whose key the
+    one-column table ``listed`` holds are blocked and all others allowed.
+    ``key_of`` makes the key of a url: its host, or :func:`page_address`.
+    NULL urls have an empty host and path. Columns of these names are
+    replaced, all others stay. Lists too large for one cascade are cut into
+    parts by a hash of the key; the rows are then written by part, and each
+    part is judged by its own cascade.
     """
-    host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
-    hosts = pages.select(host.alias("key")).distinct()
+    spark, key = pages.sparkSession, key_of(F.col(url_col))
     named = listed.select(F.col(listed.columns[0]).alias("k")).distinct()
-    keys = hosts.join(named, hosts["key"] == named["k"], "left").select("key", F.col("k").isNotNull().alias("listed"))
-    folder = new_scratch_dir(pages.sparkSession, "url-hosts")
-    keys.write.parquet(folder, mode="append")
-    keys = pages.sparkSession.read.schema("key string, listed boolean").parquet(folder)
-    cascade = build_cascade(keys)
-    judged = pages.withColumns({"host": host, "path": path})
+    known = pages.select(key.alias("key")).distinct()
+    known = known.join(named, known["key"] == named["k"], "left").select("key", F.col("k").isNotNull().alias("listed"))
+    folder = new_scratch_dir(spark, "url-keys")
+    known.write.parquet(folder, mode="append")
+    known = spark.read.schema("key string, listed boolean").parquet(folder)
+
+    judged = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col)), "_key": key})
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    if cascade:
-        blocked = cascade.holds(F.col("host"))
-    else:
-        judged = judged.join(keys.where("listed").select(F.col("key").alias("_key")), F.col("host") == F.col("_key"), "left")
-        blocked = F.col("_key").isNotNull()
-    method = F.when(blocked, "block").otherwise("allow")
-    return judged.withColumns({"rule": rule, "verdict": F.coalesce(verdict, method)}).drop("_key")
+
+    def by_cascade(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        method = F.when(build_cascade(keys).holds(F.col("_key")), "block").otherwise("allow")
+        return rows.withColumns({"rule": rule, "verdict": F.coalesce(verdict, method)}).drop("_key")
+
+    parts = cascade_parts(known)
+    if parts == 1:
+        return by_cascade(judged, known)
+    part_of = lambda k: F.pmod(F.xxhash64(F.lit("part"), k), F.lit(parts)).cast("int")
+    written = new_scratch_dir(spark, "url-parts")
+    placed = judged.withColumn("_part", part_of(F.col("_key")))
+    placed.write.partitionBy("_part").parquet(written, mode="append")
+    rows = spark.read.schema(placed.schema).parquet(written)
+    return reduce(DataFrame.unionByName, (
+        by_cascade(rows.where(F.col("_part") == p).drop("_part"), known.where(part_of(F.col("key")) == p)) for p in range(parts)))

@@ -151,12 +151,30 @@ def test_url_verdicts(spark, monkeypatch):
              "http://good.org?u=http://bad.org/": ("good.org", "", None, "allow"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame([(u, 1) for u in cases], "url string, rule int")
     listed = spark.createDataFrame([("bad.org",), ("unseen.org",), (None,)], "host string")
-    for words in (url_filter.MAX_WORDS, 0):  # by the cascade, and by a join where it would be too large
-        monkeypatch.setattr(url_filter, "MAX_WORDS", words)
+    for bits in (url_filter.MAX_BITS, 5):  # by one cascade, and by one for each part of the keys
+        monkeypatch.setattr(url_filter, "MAX_BITS", bits)
         assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed).collect()} == cases
     assert url_filter.judge_urls(pages.where(F.lit(False)), rules, listed).count() == 0
 
 
+def test_single_pages_can_be_listed(spark, monkeypatch):
+    urls = [f"http://{h}.org/{i}{tail}" for h in "ab" for i in range(200) for tail in ("", "?x=1", "#top")] + ["http://a.org", "http://a.org/", None]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    bad = {f"a.org/{i}" for i in range(0, 200, 7)} | {"b.org/3", "a.org/"}
+    listed = spark.createDataFrame([(b,) for b in bad], "address string")
+    want = sorted((u or "", "block" if u and (u.split("://")[1].split("?")[0].split("#")[0] in bad or u == "http://a.org") else "allow") for u in urls)
+    for bits in (url_filter.MAX_BITS, 150):
+        monkeypatch.setattr(url_filter, "MAX_BITS", bits)
+        found = url_filter.judge_urls(pages, [], listed, key_of=url_filter.page_address)
+        assert sorted((r.url or "", r.verdict) for r in found.collect()) == want
+
+
+def test_page_text_leaves_out_what_frames_it(spark):
+    page = "<html><head><title>T</title></head><body><nav>menu</nav><h1>Top</h1><SCRIPT>var x='</p>';</SCRIPT><p>One<br>two &amp; three</p><!-- no --><header>four</header><footer>end</footer>"
+    rows = spark.createDataFrame([(page,), ("",), (None,)], "html string").select(quality.page_text(F.col("html")).alias("t")).collect()
+    assert [r.t and r.t.split() for r in rows] == [["One", "two", "three", "four"], "", None]
+
+
 def test_all_of_many_mentions_are_labelled(spark):
     """Made-up addresses and a made-up key."""
     key = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"
