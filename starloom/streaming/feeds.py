@@ -5,17 +5,20 @@ folder of landed-row Parquet files (oldest first). Every micro-batch is
 handled in ``foreachBatch``: its rows are loaded with the feed's batch
 loader and written into the batch's own folder (``batch_id=N``), so a batch
 replayed after a restart overwrites its own output instead of duplicating
-it. Keys continue after the largest key of earlier batches.
+it. Keys continue after the largest key of earlier batches. Beside its rows
+each batch keeps one row with its largest key and its range of order dates, so
+that later batches needn't read the sales again to learn them.
 """
 
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from ..feeds import FEEDS, Feed
 from ..operators import curate, fx, ingest
@@ -53,6 +56,19 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     return df.drop("batch_id")
 
 
+#: What each loaded batch says about itself.
+SPAN = StructType([StructField("max_key", LongType()), StructField("lo", DateType()), StructField("hi", DateType())])
+
+
+def read_spans(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """One row per batch loaded into ``sink``, without reading its sales."""
+    return read_batches(spark, f"{sink}-spans", SPAN, before)
+
+
+def _max_key(spans: DataFrame) -> int:
+    return spans.agg(F.coalesce(F.max("max_key"), F.lit(0))).first()[0]
+
+
 def raw_batch_writer(feed: Feed, sink: str, key_floor=None):
     """A ``foreachBatch`` function loading one feed's landed rows into
     ``sink/batch_id=N``. A bad US or France value raises, so the batch is
@@ -65,12 +81,14 @@ def raw_batch_writer(feed: Feed, sink: str, key_floor=None):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, sink, schema, before=batch_id)
-        start = earlier.agg(F.coalesce(F.max("sales_order_key"), F.lit(0))).first()[0]
+        start = _max_key(read_spans(spark, sink, before=batch_id))
         if key_floor is not None:
             start = max(start, key_floor())
         raw = ingest.load_feed(batch, feed, start)
         raw.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        written = spark.read.schema(schema).parquet(f"{sink}/batch_id={batch_id}")
+        span = written.agg(F.max("sales_order_key").alias("max_key"), F.min("order_dt").alias("lo"), F.max("order_dt").alias("hi"))
+        span.write.mode("overwrite").parquet(f"{sink}-spans/batch_id={batch_id}")
 
     return process
 
@@ -92,14 +110,9 @@ def read_raw(spark: SparkSession, sink: str, feed: Feed) -> DataFrame:
 def max_key_over(spark: SparkSession, sinks: dict[str, str]):
     """A function giving the largest key loaded so far into any of the
     feeds' sinks (feed code -> sink), 0 if none."""
-    from ..feeds import FEEDS_BY_CODE
-
     def floor() -> int:
-        best = 0
-        for code, sink in sinks.items():
-            raw = read_raw(spark, sink, FEEDS_BY_CODE[code])
-            best = max(best, raw.agg(F.coalesce(F.max("sales_order_key"), F.lit(0))).first()[0])
-        return best
+        return max((_max_key(read_spans(spark, sink)) for sink in sinks.values()), default=0)
+
     return floor
 
 
@@ -134,7 +147,7 @@ class DailyRevenue:
 
     def update(self, feed: Feed, batch_raw: DataFrame, batch_id: int, old_lo) -> None:
         raws = self._raws()
-        bounds = fx.date_bounds(*raws.values())
+        bounds = self.date_range()
         daily = fx.daily_rates(self.paired, bounds)
         lo = bounds.first()["lo"]
         touched = {feed.code: batch_raw.select("order_dt").distinct()}
@@ -163,13 +176,11 @@ class DailyRevenue:
                 F.lit(time.time_ns()).cast("long").alias("seq"))
             out.write.mode("overwrite").parquet(f"{self.log}/writer={feed.code}/batch_id={batch_id}/feed={f.code}")
 
-    def lo_before(self, feed: Feed, batch_id: int):
-        """First order date without a batch, whose rows a replay finds already written."""
-        from ..schemas import raw_sales_schema
-
-        raws = self._raws()
-        raws[feed.code] = read_batches(self.spark, self.raw_sink(feed), raw_sales_schema(feed.contact_column), before=batch_id)
-        return fx.date_bounds(*raws.values()).first()["lo"]
+    def date_range(self, feed: Feed | None = None, before: int | None = None) -> DataFrame:
+        """First and last order date of all feeds, of ``feed`` only in batches
+        before ``before``: a replayed batch finds its own rows already written."""
+        spans = [read_spans(self.spark, self.raw_sink(f), before if f is feed else None) for f in FEEDS]
+        return reduce(DataFrame.unionByName, spans).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     def start(self, feed: Feed, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run one feed's stream: load each batch, then refresh its days."""
@@ -179,7 +190,7 @@ class DailyRevenue:
         schema = raw_sales_schema(feed.contact_column)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            lo = self.lo_before(feed, batch_id)
+            lo = self.date_range(feed, batch_id).first()["lo"]
             writer(batch, batch_id)
             written = self.spark.read.schema(schema).parquet(f"{self.raw_sink(feed)}/batch_id={batch_id}")
             self.update(feed, written, batch_id, lo)

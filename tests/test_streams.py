@@ -7,7 +7,7 @@ from conftest import rows
 from starloom.feeds import INDIA
 from starloom.schemas import LANDED_FIELDS, LANDED_TEXT
 from starloom.session import checkpoint_root, new_scratch_dir
-from starloom.streaming import quotes
+from starloom.streaming import feeds, quotes
 from starloom.streaming.conversion import ConvertWhenQuoted
 from starloom.streaming.silence import read_silences, silence_stream
 
@@ -20,6 +20,27 @@ def _lines(spark, recs):
     return df.select("file_name", "file_row", when.alias("file_modified"), "order_id", "tax", *other)
 
 
+def test_keys_and_dates_come_from_earlier_batches_own_summaries(spark):
+    """Made-up sales; the second batch is loaded twice, as after a lost commit."""
+    def batch(*orders):
+        return spark.createDataFrame([("f.csv", i + 1, datetime(2024, 2, 1), o, "Ann", "a/b/c/d", "1", "10", "10", None, "90", "1", d, "Paid", "Delivered", "UPI", "P", "5", "X")
+                                      for i, (o, d) in enumerate(orders)], LANDED_TEXT)
+
+    sink = f"{new_scratch_dir(spark, 'test-spans')}/IN"
+    load, floor = feeds.raw_batch_writer(INDIA, sink), feeds.max_key_over(spark, {"IN": sink})
+    assert floor() == 0
+    load(batch(("A", "2024-01-05"), ("B", "2024-01-02")), 0)
+    for _ in range(2):
+        load(batch(("C", "2024-01-09")), 1)
+    load(batch(("bad", "x")).limit(0), 2)
+    load(batch(("D", "2023-12-31")), 3)
+    keys = {r.order_id: r.sales_order_key for r in feeds.read_raw(spark, sink, INDIA).collect()}
+    assert sorted(keys) == ["A", "B", "C", "D"] and len(set(keys.values())) == 4
+    assert max(keys["A"], keys["B"]) < keys["C"] < keys["D"] == floor()
+    spans = {(str(r.lo), str(r.hi)) for r in feeds.read_spans(spark, sink).collect()}
+    assert spans == {("2024-01-02", "2024-01-05"), ("2024-01-09", "2024-01-09"), ("None", "None"), ("2023-12-31", "2023-12-31")}
+
+
 def test_repeated_lines_merge_across_batches(spark):
     root = f"{checkpoint_root(spark)}/test-lines-{uuid.uuid4().hex[:8]}"
     waves = [[("b", 1, 5, "1", None), ("b", 2, 5, "1", ""), ("b", 3, 5, "1", None)],
