@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dimensions import ALL_DIMENSIONS, CUSTOMER
-from .fact import lookup_flags
+from .counted import ROWS, row_count, total
+from .dimensions import ALL_DIMENSIONS, CUSTOMER, Dimension
+from .fact import NAMESAKES, lookup_flags
 
 
 def _check(name: str, count_df: DataFrame) -> DataFrame:
@@ -23,15 +24,31 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
                              .otherwise(0)).alias("violations"))
 
 
-def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def duplicate_first_keys(sales: DataFrame, key: str) -> DataFrame:
+    """``duplicate_keys`` of the rows that keyed sales stand for.
+
+    A sale has as many keys as fact rows, counted up from its first, and first
+    keys lie so far apart that only sales with an equal one can share keys.
+    Of these, the longest run shares what the second longest has; all others
+    share all their keys."""
+    w = Window.partitionBy(key).orderBy(F.col(ROWS).desc())
+    ranked = sales.select(key, ROWS, F.row_number().over(w).alias("_i"), F.lead(ROWS, 1, 0).over(w).alias("_next"))
+    shared = F.when(F.col(key).isNull() | (F.col("_i") > 1), F.col(ROWS)).otherwise(F.col("_next"))
+    return ranked.agg(F.sum(shared).alias("violations"))
+
+
+def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame],
+                of: tuple[Dimension, ...] = ALL_DIMENSIONS) -> DataFrame:
     """Per foreign key, the fact rows that match no dimension row, all
     counted in one pass over the fact."""
-    fks = [d.fk for d in ALL_DIMENSIONS]
-    df = fact.select(*fks)
-    for d in ALL_DIMENSIONS:
+    fks = [d.fk for d in of]
+    df = fact.select(*fks, *[c for c in fact.columns if c == ROWS])
+    for d in of:
         keys = dims[d.table].select(F.col(d.key).alias(f"_{d.fk}")).distinct()
         df = df.join(keys, F.col(d.fk) == F.col(f"_{d.fk}"), "left")
-    counts = df.agg(*[F.count_if(F.col(f"_{fk}").isNull()).alias(f"fk_orphan:{fk}") for fk in fks])
+    found = df.select(*[c for c in df.columns if c == ROWS],
+                      *[F.when(F.col(f"_{fk}").isNull(), True).alias(f"fk_orphan:{fk}") for fk in fks])
+    counts = found.agg(*[row_count(found, f"fk_orphan:{fk}").alias(f"fk_orphan:{fk}") for fk in fks])
     return counts.unpivot([], [F.col(f"`fk_orphan:{fk}`") for fk in fks], "check_name", "violations")
 
 
@@ -57,14 +74,24 @@ def customer_fanout(curated: DataFrame, customers: DataFrame) -> DataFrame:
         (F.col("sales") * (F.col("members") - 1)).alias("extra_fact_rows"))
 
 
-def star_key_checks(curated: DataFrame, dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
+def star_key_checks(curated: DataFrame, dims: dict[str, DataFrame], fact: DataFrame,
+                    namesakes: DataFrame | None = None) -> DataFrame:
     """One row per check with its violation count; 0 on a correct build for
-    the primary- and foreign-key checks."""
+    the primary- and foreign-key checks. With ``namesakes``, ``fact`` is given
+    as keyed sales, and its rows are counted without being made."""
     checks = [_check(f"pk_dup:{d.table}", duplicate_keys(dims[d.table], d.key))
               for d in (ALL_DIMENSIONS[1], ALL_DIMENSIONS[4], ALL_DIMENSIONS[5],
                         ALL_DIMENSIONS[2], ALL_DIMENSIONS[3], ALL_DIMENSIONS[0])]
-    checks.append(_check("pk_dup:sales_fact", duplicate_keys(fact, "order_id_pk")))
-    checks += [orphan_keys(fact, dims), lookup_checks(curated, dims)]
+    if namesakes is None:
+        checks += [_check("pk_dup:sales_fact", duplicate_keys(fact, "order_id_pk")), orphan_keys(fact, dims)]
+    else:
+        # Every customer has a fact row for each sale under its name.
+        sales = fact.groupBy(NAMESAKES).agg(F.count(F.lit(1)).alias(ROWS))
+        by_customer = sales.join(namesakes, NAMESAKES)
+        others = tuple(d for d in ALL_DIMENSIONS if d is not CUSTOMER)
+        checks += [_check("pk_dup:sales_fact", duplicate_first_keys(fact, "order_id_pk")),
+                   orphan_keys(fact, dims, others), orphan_keys(by_customer, dims, (CUSTOMER,))]
+    checks.append(lookup_checks(curated, dims))
     return reduce(lambda a, b: a.unionByName(b), checks)
 
 
@@ -77,8 +104,8 @@ def reconcile(curated: DataFrame, fact: DataFrame, region_dim: DataFrame) -> Dat
         F.sum(F.col("eu_total_order_amt").cast(DecimalType(23, 2))).alias("curated_eur"))
     regions = region_dim.select(F.col("region_id_pk").alias("region_id_fk"), "country")
     fct = fact.join(F.broadcast(regions), "region_id_fk").groupBy("country").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("eu_total_order_amt").alias("fact_eur"))
+        row_count(fact).alias("fact_rows"),
+        total(fact, "eu_total_order_amt").alias("fact_eur"))
     both = cur.join(fct, "country", "full")
     return both.select(
         "country",

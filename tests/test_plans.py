@@ -2,7 +2,10 @@
 rows are not shuffled by curation."""
 import os
 
+import pytest
+
 from starloom.plans import analytics_queries, load_queries, star_queries
+from starloom.plans.pipeline import pipeline_for
 
 
 def _plan(df):
@@ -42,3 +45,16 @@ def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = analytics_queries.monthly_revenue_by_country(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") == 2
+
+
+@pytest.mark.parametrize("name", [
+    "effective_tax_rate",
+])
+def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    p = pipeline_for(spark, folder)
+    sales = p.curated_all.count()
+    assert p.fact.count() > sales
+    query = getattr(analytics_queries, name, None) or getattr(star_queries, name)
+    tables = [spark.read.parquet(t) for t in {f.rsplit("/", 1)[0] for f in query(spark, folder).inputFiles()}]
+    assert [t.count() <= sales for t in tables if "order_code" in t.columns] == [True]

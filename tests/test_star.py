@@ -111,3 +111,19 @@ def test_checks_count_orphans_per_key(spark):
     found = {r["check_name"]: r["violations"] for r in checks.star_key_checks(cur, dims, f).collect()}
     assert {k for k, v in found.items() if v} == {"fk_orphan:product_id_fk", "fk_orphan:date_id_fk", "lookup_dropped"}
     assert found["fk_orphan:product_id_fk"] == found["fk_orphan:date_id_fk"] == 2
+
+
+def test_a_sale_stays_one_row_until_its_namesakes_are_asked_for(spark):
+    cur = _curated(spark, [{"contact_no": str(i)} for i in range(30)] + [{"customer_name": "Bob"}])
+    dims = {name: written_side(d) for name, d in _dims(cur).items()}
+    sales = written_side(fact.keyed_sales(cur, dims))
+    assert sales.count() == 31
+    assert sales.agg(F.sum("fact_rows")).first()[0] == 30 * 30 + 1
+    assert fact.with_customers(sales, fact.namesakes(dims["customer_dim"])).count() == 30 * 30 + 1
+
+
+def test_shared_keys_are_counted_as_over_all_fact_rows(spark):
+    # First keys made equal for the test, also between sales with unequal numbers of fact rows.
+    sales = spark.createDataFrame([(10, 3), (20, 3), (20, 1), (20, 2), (30, 2), (30, 2), (None, 4)], "k long, fact_rows long")
+    keys_of_rows = sales.select(F.explode(F.expr("transform(sequence(1, fact_rows), i -> k + i - 1)")).alias("k"))
+    assert checks.duplicate_first_keys(sales, "k").first() == checks.duplicate_keys(keys_of_rows, "k").first()
