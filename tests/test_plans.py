@@ -52,6 +52,7 @@ def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
     "average_order_value_by_month",
     "brand_revenue_share",
     "check_star_keys",
+    "customer_lifetime_revenue",
 ])
 def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
