@@ -53,6 +53,7 @@ def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
     "brand_revenue_share",
     "check_star_keys",
     "customer_lifetime_revenue",
+    "daily_revenue_forecast",
 ])
 def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
