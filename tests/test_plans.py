@@ -62,6 +62,7 @@ def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
     "top_products_by_country",
     "memory_variant_mix",
     "weekday_sales_pattern",
+    "monthly_revenue_by_country",
 ])
 def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
