@@ -63,6 +63,7 @@ def test_reports_join_only_the_dimensions_they_need(spark, data_dir):
     "memory_variant_mix",
     "weekday_sales_pattern",
     "monthly_revenue_by_country",
+    "revenue_trend_fit",
 ])
 def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
