@@ -1,11 +1,12 @@
 """Plan-shape checks: built-in operators only on the core path, and sales
 rows are not shuffled by curation."""
+import glob
 import os
 
 import pytest
 
-from starloom.plans import analytics_queries, load_queries, star_queries
-from starloom.plans.pipeline import pipeline_for
+from starloom.plans import analytics_queries, change_queries, load_queries, star_queries
+from starloom.plans.pipeline import clear_pipelines, pipeline_for
 
 
 def _plan(df):
@@ -73,3 +74,15 @@ def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, nam
     query = getattr(analytics_queries, name, None) or getattr(star_queries, name)
     tables = [spark.read.parquet(t) for t in {f.rsplit("/", 1)[0] for f in query(spark, folder).inputFiles()}]
     assert [t.count() <= sales for t in tables if "order_code" in t.columns] == [True]
+
+
+@pytest.mark.parametrize("name", [
+    "repeat_customer_rate",
+])
+def test_one_pass_reports_write_no_curated_copy(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    clear_pipelines()
+    query = getattr(analytics_queries, name, None) or getattr(change_queries, name)
+    assert query(spark, folder).count() > 0
+    stages = pipeline_for(spark, folder).scratch
+    assert glob.glob(f"{stages}/raw_*") and not glob.glob(f"{stages}/curated_*")
