@@ -21,8 +21,9 @@ def validity_ranges(daily: DataFrame, keys: Sequence[str], day: str, value: str,
     in_order = Window.partitionBy(*keys).orderBy(day)
     starts = F.when(F.lag(value).over(in_order).eqNullSafe(F.col(value)) & (F.row_number().over(in_order) > 1), 0).otherwise(1)
     numbered = daily.withColumn("_starts", starts).withColumn("_version", F.sum("_starts").over(in_order))
-    versions = numbered.groupBy(*keys, "_version").agg(
-        F.first(value).alias(value), F.min(day).alias("valid_from"), *[m.alias(n) for n, m in measures.items()])
+    # A version has one value; as a key it needs no sorted aggregate.
+    versions = numbered.groupBy(*keys, "_version", value).agg(
+        F.min(day).alias("valid_from"), *[m.alias(n) for n, m in measures.items()])
     following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("_version"))
     return versions.select(*keys, value, "valid_from", F.date_sub(following, 1).alias("valid_to"),
                            F.when(following.isNull(), "Y").otherwise("N").alias("is_active"), *measures)

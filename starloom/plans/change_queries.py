@@ -17,7 +17,7 @@ from .pipeline import pipeline_for
 
 def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's delivery addresses with their dates, sales and revenue."""
-    return history.address_history(pipeline_for(spark, folder).curated_all)
+    return history.address_history(pipeline_for(spark, folder).curated_once)
 
 
 def promo_discount_vs_last_price(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
