@@ -23,13 +23,15 @@ def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
 def promo_discount_vs_last_price(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """How much lower prices with a promotion code are than the model's last
     mean price without one, at most ``days`` days earlier."""
-    sales = pipeline_for(spark, folder).curated_all.dropna(subset=["order_dt", "mobile_key", "local_total_order_amt"]).where("order_quantity > 0").withColumn(
+    sales = pipeline_for(spark, folder).curated_once.dropna(subset=["order_dt", "mobile_key", "local_total_order_amt"]).where("order_quantity > 0").withColumn(
         "price", F.col("local_total_order_amt").cast("double") / F.col("order_quantity"))
     model, coded = ["country", "mobile_key"], F.coalesce(F.col("promotion_code"), F.lit(NO_PROMOTION)) != NO_PROMOTION
-    base = sales.where(~coded).groupBy(*model, "order_dt").agg(F.avg("price").alias("base_price"))
-    # Sales of one day share their base price, so their prices are summed first.
-    daily = sales.where(coded).groupBy(*model, "order_dt", "promotion_code").agg(F.count("*").alias("sales"), F.sum("price").alias("prices"))
-    found = as_of_join(daily, base, model, "order_dt", "order_dt", ["base_price"], within=days * DAY, strictly=True)
+    # Sales of one day share their base price, so their prices are summed first,
+    # in one pass over the sales; those without a code have a NULL one.
+    daily = written_side(sales.groupBy(*model, "order_dt", F.when(coded, F.col("promotion_code")).alias("promotion_code")).agg(
+        F.count("*").alias("sales"), F.sum("price").alias("prices")))
+    base = daily.where("promotion_code IS NULL").withColumn("base_price", F.col("prices") / F.col("sales"))
+    found = as_of_join(daily.where("promotion_code IS NOT NULL"), base, model, "order_dt", "order_dt", ["base_price"], within=days * DAY, strictly=True)
     compared = F.when(F.col("base_price") > 0, F.col("sales"))
     return found.groupBy("country", "promotion_code").agg(
         F.sum("sales").alias("sales"), F.coalesce(F.sum(compared), F.lit(0)).alias("compared"),

@@ -80,6 +80,7 @@ def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, nam
     "repeat_customer_rate",
     "approx_order_value_percentiles",
     "customer_address_history",
+    "promo_discount_vs_last_price",
 ])
 def test_one_pass_reports_write_no_curated_copy(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
