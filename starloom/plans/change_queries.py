@@ -40,7 +40,7 @@ def promo_discount_vs_last_price(spark: SparkSession, folder: str, days: int = 3
 
 def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and median order value of the last 28 days, from stored daily summaries."""
-    return summaries.rolling(written_side(summaries.daily_summaries(pipeline_for(spark, folder).curated_all)))
+    return summaries.rolling(written_side(summaries.daily_summaries(pipeline_for(spark, folder).curated_once)))
 
 
 def delivery_corrections(spark: SparkSession, folder: str) -> DataFrame:

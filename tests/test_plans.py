@@ -81,6 +81,7 @@ def test_reports_read_each_sale_once_whatever_its_namesakes(spark, data_dir, nam
     "approx_order_value_percentiles",
     "customer_address_history",
     "promo_discount_vs_last_price",
+    "rolling_active_customers",
 ])
 def test_one_pass_reports_write_no_curated_copy(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
