@@ -28,6 +28,10 @@ LENGTH, ANCHOR = 400, 16
 #: Strings of a run are compared by how far before the anchor they start, in
 #: classes of so many bytes; strings of one class share LENGTH - CLASS bytes.
 CLASS = 100
+#: Bytes of text that a task looks at together; it holds some hundred bytes for each.
+CHUNK = 1 << 19
+#: Texts that are cut together, so that a task holds few of them twice.
+CUT_ROWS = 500
 #: Classes of more runs are counted string by string, so that no task holds one whole.
 LARGE_CLASS = 5000
 
@@ -93,7 +97,7 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def chunks(column: pa.Array) -> Iterator[tuple]:
-        for first, last in text_chunks(column, 1 << 20):
+        for first, last in text_chunks(column, CHUNK):
             data, offsets = text_bytes(column.slice(first, last - first))
             sums = prefix_sums(data)
             yield first, data, offsets, sums, find_runs(data, offsets, sums)
@@ -249,10 +253,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [_cut((text or "").encode(), spans or []) for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))] if out else
-                                             [batch.column(0), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            for low in range(0, len(batch), CUT_ROWS):
+                part = batch.slice(low, CUT_ROWS)
+                out = [_cut((text or "").encode(), spans or []) for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     touched = in_bits_column(docs.sparkSession, bits, F.xxhash64("doc_id", "row"))
     clean = rows.where(~touched).select(

@@ -175,6 +175,15 @@ def test_strings_of_large_classes_are_counted_apart(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(removed(rows, 400))
 
 
+def test_repeated_strings_are_cut_a_few_texts_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK", 3000)
+    monkeypatch.setattr(substrings, "CUT_ROWS", 2)
+    shared = prose(21, 100)
+    rows = [(i, prose(100 + i, 60) + (shared if i % 3 == 0 else "") + prose(200 + i, 60)) for i in range(20)] + [(20, "short")]
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(removed(rows, 400))
+
+
 def test_large_groups_are_compared_in_bounded_memory():
     n = 1500
     # Seven families of near copies, and every fifth set cut to half its size.
