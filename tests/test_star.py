@@ -122,6 +122,18 @@ def test_a_sale_stays_one_row_until_its_namesakes_are_asked_for(spark):
     assert fact.with_customers(sales, fact.namesakes(dims["customer_dim"])).count() == 30 * 30 + 1
 
 
+def test_many_fact_rows_of_few_sales_are_made_by_several_tasks(spark, monkeypatch):
+    cur = _curated(spark, [{"contact_no": str(i)} for i in range(30)])
+    dims = {name: written_side(d) for name, d in _dims(cur).items()}
+    sales = written_side(fact.keyed_sales(cur, dims).coalesce(1))
+    customers = written_side(fact.namesakes(dims["customer_dim"]))
+    whole = rows(fact.with_customers(sales, customers))
+    monkeypatch.setattr(fact, "ROWS_PER_TASK", 100)
+    spread = fact.with_customers(sales, customers)
+    assert rows(spread) == whole and len(whole) == 30 * 30
+    assert len({r["task"] for r in spread.withColumn("task", F.spark_partition_id()).collect()}) > 3
+
+
 def test_shared_keys_are_counted_as_over_all_fact_rows(spark):
     # First keys made equal for the test, also between sales with unequal numbers of fact rows.
     sales = spark.createDataFrame([(10, 3), (20, 3), (20, 1), (20, 2), (30, 2), (30, 2), (None, 4)], "k long, fact_rows long")
